@@ -14,7 +14,7 @@ from emporium.ml import training
 from emporium.operators import envelope, features, retail
 from emporium.plans.ingest import SILVER_EVENTS_SQL
 from emporium.sources import landing, layers, tables
-from emporium.workspace import run_folder
+from emporium.workspace import materialize, run_folder
 
 CUTOFF_SQL = f"""
 SELECT min_ts, max_ts,
@@ -211,7 +211,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     back to the raw messages so passes (and recovery from a lost executor)
     never re-parse them.
     """
-    return build_feature_table(spark, data_dir).checkpoint(eager=True)
+    return materialize(build_feature_table(spark, data_dir))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,37 @@ def read_message_stream(
     if fmt == "text":
         return reader.text(source)
     return reader.schema(schema).format(fmt).load(source)
+
+
+def arrival_slices(messages: DataFrame, slices: int, column: str = "arrival_ts") -> list:
+    """``slices - 1`` instants that split ``messages`` into parts of about equal size
+    by ``column`` (approximate quantiles, one aggregate)."""
+    if slices <= 1:
+        return []
+    probs = [i / slices for i in range(1, slices)]
+    row = messages.agg(F.percentile_approx(F.unix_micros(column), probs, 10_000).alias("q")).first()
+    bounds = sorted(set(row["q"] or []))
+    return bounds
+
+
+def replay_by_arrival(messages: DataFrame, target: str, slices: int = 4, fmt: str = "parquet",
+                      column: str = "arrival_ts"):
+    """Re-land stored records into a landing folder in arrival order.
+
+    The records are cut into ``slices`` consecutive arrival ranges and each
+    range is appended as its own publish, oldest first, so a file stream
+    reading ``target`` meets them in arrival order. Yields after each
+    publish, so callers can let their streams catch up in between, as they
+    would while a producer is landing data.
+    """
+    bounds = arrival_slices(messages, slices, column)
+    edges = [None, *bounds, None]
+    micros = F.unix_micros(column)
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        part = messages
+        if lo is not None:
+            part = part.where(micros >= F.lit(lo))
+        if hi is not None:
+            part = part.where(micros < F.lit(hi))
+        publish_messages(part, target, fmt=fmt)
+        yield lo, hi

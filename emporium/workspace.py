@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -23,6 +23,8 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(_CONF_KEY, None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
@@ -30,10 +32,20 @@ def work_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="emporium-")
     sc.setCheckpointDir(root)
-    spark.conf.set(_CONF_KEY, root)
     return root
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root for one run's ``name`` output."""
     return os.path.join(work_root(spark), "emporium", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used before multi-pass work (model training) so that every pass, and
+    any recovery from a lost executor, starts from stored rows instead of
+    recomputing the whole lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
