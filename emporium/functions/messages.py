@@ -36,9 +36,15 @@ _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def parse_message(value: Column | str) -> Column:
-    """The message text as a VARIANT, or null when it is not a JSON object."""
+    """The message text as a VARIANT; null when it is not valid JSON."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.when(v.rlike(_OBJECT_START), F.try_parse_json(v))
+    return F.try_parse_json(v)
+
+
+def is_object(value: Column | str, msg: Column) -> Column:
+    """The message is a JSON object (valid JSON whose first token is ``{``)."""
+    v = F.col(value) if isinstance(value, str) else value
+    return v.rlike(_OBJECT_START) & msg.isNotNull()
 
 
 def _path(*names: str) -> str:

@@ -68,10 +68,14 @@ def parse_envelope(bronze: DataFrame, with_country: bool = False) -> DataFrame:
     fields; a field that is absent, JSON null or of the wrong JSON type is
     null. No record is dropped or merged. Other input columns are kept.
     """
-    msg = M.parse_message(F.col("value"))
-    parsed = bronze.withColumn("_msg", msg)
+    # Each message is parsed exactly once, by a one-row generator. Parsing
+    # in a plain projection would let the optimizer substitute the parse
+    # into every later predicate on a parsed field (the Silver filters) and
+    # push those predicates below the scan's repartition, parsing each
+    # message once per predicate in fewer tasks.
+    parsed = bronze.select("*", F.inline(F.array(F.struct(M.parse_message("value").alias("_msg")))))
     m = F.col("_msg")
-    cols: dict[str, Column] = {"parse_ok": m.isNotNull()}
+    cols: dict[str, Column] = {"parse_ok": M.is_object("value", m)}
     cols.update(M.message_columns(m))
     if with_country:
         cols["country"] = M.country_field(m)
