@@ -142,3 +142,19 @@ def rejected_messages(bronze: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("record_id", "arrival_ts", "reason", "value")
     )
+
+
+def landing_records(messages: DataFrame, user: str, sent_at: str, topic: str = "retail-events",
+                    partitions: int = 8) -> DataFrame:
+    """Messages as landing records: id, topic partition chosen by user, arrival time, value.
+
+    The arrival time is the time the message was sent (``sent_at``); the
+    partition is a hash of the user, as a keyed producer would choose it.
+    """
+    partition = F.pmod(F.hash(F.col(user)), F.lit(partitions)).cast("string")
+    return messages.select(
+        F.monotonically_increasing_id().alias("record_id"),
+        F.concat(F.lit(f"{topic}-"), partition).alias("source"),
+        F.col(sent_at).alias("arrival_ts"),
+        "value",
+    )

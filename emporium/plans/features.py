@@ -138,6 +138,16 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelope.silver_events(tables.read_messages(spark, data_dir))
 
 
+def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver parsed once and materialised in the checkpoint folder.
+
+    The split needs two passes over Silver (the cutoff, then the
+    features); reading the stored copy twice is cheaper than parsing every
+    message twice, and recovery after a lost executor restarts from it.
+    """
+    return materialize(silver(spark, data_dir))
+
+
 def time_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instant 80% of the way through the observed Silver period."""
     return features.time_cutoff(silver(spark, data_dir))
@@ -145,29 +155,29 @@ def time_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Silver row labelled history or future."""
-    return features.time_split(silver(spark, data_dir))
+    return features.time_split(stored_silver(spark, data_dir))
 
 
 def user_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven behaviour features per user, from history only."""
-    return features.user_history_features(silver(spark, data_dir))
+    return features.user_history_features(stored_silver(spark, data_dir))
 
 
 def future_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's purchase spend in the future period."""
-    return features.future_spending(silver(spark, data_dir))
+    return features.future_spending(stored_silver(spark, data_dir))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: seven history features and future spend as ``target_revenue``."""
-    return features.build_feature_table(silver(spark, data_dir))
+    return features.build_feature_table(stored_silver(spark, data_dir))
 
 
 def customer_features_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table over the order tables, each order line one purchase."""
     events = retail.order_events(tables.read_table(spark, data_dir, "orders"),
                                  tables.read_table(spark, data_dir, "lineitem"))
-    return features.build_feature_table(events)
+    return features.build_feature_table(materialize(events))
 
 
 def retail_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,17 +200,18 @@ def retail_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.load_features(spark, path)
 
 
-def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the feature table from Silver, save it, and return the saved rows.
-
-    Silver is written first (partitioned by event date) and the feature
-    table is built from the written Silver, replacing any earlier table.
-    """
+def write_feature_table(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Write Silver (partitioned by event date), then the feature table built
+    from the written Silver at ``path``, replacing any earlier table."""
     silver_path = run_folder(spark, "silver")
     layers.write_silver(silver(spark, data_dir), silver_path)
-    table = features.build_feature_table(layers.read_silver(spark, silver_path))
-    path = run_folder(spark, "feature-table")
-    layers.save_features(table, path)
+    layers.save_features(features.build_feature_table(layers.read_silver(spark, silver_path)), path)
+    return path
+
+
+def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feature table from Silver, save it, and return the saved rows."""
+    path = write_feature_table(spark, data_dir, run_folder(spark, "feature-table"))
     return layers.load_features(spark, path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.ml import importance, training
 from emporium.operators import diagnostics
-from emporium.plans.features import feature_table, feature_table_job
+from emporium.plans.features import feature_table, write_feature_table
 from emporium.schemas import LINEAR_MODELS, MODEL_NAMES, TREE_MODELS
 from emporium.sources import layers, runs, tables
 from emporium.workspace import materialize, run_folder
@@ -89,10 +89,7 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
         runs.save_model(model, root, name)
         loaded = runs.load_model(root, name)
         frames.append(loaded.transform(table).select(F.lit(name).alias("Model"), "user_id", "prediction"))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return _union(frames)
 
 
 def planted_target(table: DataFrame) -> DataFrame:
@@ -115,13 +112,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def train_and_record(spark: SparkSession, features_path: str, root: str, experiment: str = EXPERIMENT) -> DataFrame:
+def train_and_record(spark: SparkSession, features_path: str, root: str, experiment: str = EXPERIMENT):
     """Train the five models on the saved feature table and record everything.
 
     Fails when the feature table is absent. Writes the comparison CSV (header,
     no index), appends one run record per model, saves each pipeline as
     ``model_<Model>``, writes importance and residual tables per model, and
-    returns the comparison read back from the CSV.
+    returns the comparison read back from the CSV, the fitted pipelines and
+    the held-out predictions.
     """
     table = materialize(layers.load_features(spark, features_path))
     fitted, predictions = training.train_models(table, MODEL_NAMES)
@@ -136,16 +134,15 @@ def train_and_record(spark: SparkSession, features_path: str, root: str, experim
     tables.write_table(importance.rank_importance(importance.importance_table(spark, fitted)),
                        f"{root}/importance")
     tables.write_table(diagnostics.residuals(predictions), f"{root}/residuals", partition_by=["Model"])
-    return comparison
+    return comparison, fitted, predictions
 
 
 def train_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the feature table, then train, compare and record the five models."""
     root = run_folder(spark, "training")
-    feature_table_job_path = f"{root}/feature_table"
-    table = feature_table_job(spark, data_dir)
-    layers.save_features(table, feature_table_job_path)
-    return train_and_record(spark, feature_table_job_path, root)
+    features_path = write_feature_table(spark, data_dir, f"{root}/feature_table")
+    comparison, _, _ = train_and_record(spark, features_path, root)
+    return comparison
 
 
 def write_diagnostics(spark: SparkSession, predictions: DataFrame, fitted: dict, root: str) -> dict[str, str]:
