@@ -173,3 +173,8 @@ def compare_models(features: DataFrame, models: list[str] = MODEL_NAMES) -> Data
 
 def features_as_array(df: DataFrame, column: str) -> Column:
     return vector_to_array(df[column]).alias(column)
+
+
+def comparison_long(results: DataFrame) -> DataFrame:
+    """A model comparison in long form: one row per model and metric (RMSE, MAE, R2)."""
+    return results.unpivot("Model", ["RMSE", "MAE", "R2"], "metric", "value")

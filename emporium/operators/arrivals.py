@@ -1,13 +1,14 @@
 """Views of the landing table by arrival time: as-of snapshots, ingest
 counts and records that arrive behind the event-time watermark.
 
-Running totals and running maxima are computed in two levels, so no step
-needs one task to see all rows: rows are bucketed by arrival minute,
-each bucket gets its total (a small table, one row per minute that
-received data), a window over that small table carries totals across
-buckets, and a window partitioned by bucket finishes the order within
-each minute. Arrival minutes are bounded by the landing rate, so no
-bucket can hold an unbounded share of the data.
+Running totals and running maxima are computed in levels, so no step
+needs one task to see all rows: rows are bucketed by arrival minute and
+each bucket gets its total; totals are carried across days and across
+the minutes of a day by windows over those small tables
+(:func:`emporium.operators.scans.running_by_day`); a window partitioned
+by minute finishes the order within each minute. Arrival minutes are
+bounded by the landing rate, so no bucket can hold an unbounded share of
+the data.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.timecols import utc_minute_start
+from emporium.operators.scans import running_by_day
 
 # Watermark delay of the streaming Silver layer.
 DEFAULT_DELAY = "10 minutes"
@@ -36,14 +38,14 @@ def read_as_of(bronze: DataFrame, as_of: dt.datetime | str | Column) -> DataFram
 def ingest_counts(bronze: DataFrame) -> DataFrame:
     """Landed records per UTC arrival minute, with a running total.
 
-    The window runs over the per-minute counts (one row per minute that
-    received data), never over the records themselves.
+    The running total is carried over the per-minute counts (one row per
+    minute that received data), never over the records themselves.
     """
     per_minute = bronze.groupBy(utc_minute_start("arrival_ts").alias("minute_start")).agg(
         F.count(F.lit(1)).alias("messages")
     )
-    running = Window.orderBy("minute_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_minute.withColumn("running_total", F.sum("messages").over(running))
+    running = running_by_day(per_minute, "minute_start", "messages", "sum", inclusive=True, out="running_total")
+    return running.select("minute_start", "messages", "running_total")
 
 
 def late_arrivals(valid: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -58,8 +60,8 @@ def late_arrivals(valid: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     rows = valid.select("record_id", "event_ts", "arrival_ts", bucket)
 
     bucket_max = rows.groupBy("_bucket").agg(F.max("event_ts").alias("_bucket_max"))
-    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = bucket_max.select("_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_before"))
+    carried = running_by_day(bucket_max, "_bucket", "_bucket_max", "max", inclusive=False, out="_before")
+    carried = carried.select("_bucket", "_before")
 
     earlier_rows = (
         Window.partitionBy("_bucket")

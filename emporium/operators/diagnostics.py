@@ -3,18 +3,21 @@
 What a plotting library would compute on one machine from a sample is
 computed here over every row on the executors: metrics, the identity
 line, histogram counts and the kernel density estimate. Only the scatter
-pairs are capped, by a per-run top-k on a row hash that Spark plans as a
-group limit applied before the shuffle.
+pairs are capped, by an exact per-run top-k on a row hash, salted so
+that a run holding a large share of the rows is ranked by many tasks.
+Per-run statistics joined back to the rows are broadcast only after their
+row count is checked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.stats import gaussian_kernel
 from emporium.ml.training import error_metrics
 from emporium.operators.profiles import equal_width_histogram
+from emporium.operators.scans import broadcast_if_small, top_k_per_group
 from emporium.schemas import ERROR_SCALE
 
 SCATTER_LIMIT = 5000
@@ -37,16 +40,18 @@ def regression_metrics(predictions: DataFrame, by: list[str], scale: float = ERR
     return error_metrics(predictions, by, scale=scale)
 
 
-def actual_vs_predicted(predictions: DataFrame, by: str = "run_id", n: int = SCATTER_LIMIT) -> DataFrame:
+def actual_vs_predicted(predictions: DataFrame, by: str = "run_id", n: int = SCATTER_LIMIT,
+                        salt_buckets: int | None = None) -> DataFrame:
     """At most ``n`` (actual, predicted) pairs per group, the same rows on every run.
 
     Rows are ranked by a hash of the whole row, ties broken by the row
-    itself, and the first ``n`` kept.
+    itself, and the first ``n`` kept. The ranking is salted, so a group
+    holding a large share of all rows is still ranked by many tasks.
     """
     cols = predictions.columns
-    order = Window.partitionBy(by).orderBy(F.xxhash64(*cols), *cols)
-    ranked = predictions.withColumn("_rank", F.row_number().over(order))
-    return ranked.where(F.col("_rank") <= n).select(by, "target_revenue", "prediction")
+    buckets = salt_buckets or int(predictions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.xxhash64(*cols), *[F.col(c) for c in cols]]
+    return top_k_per_group(predictions, by, order, n, buckets).select(by, "target_revenue", "prediction")
 
 
 def identity_line(predictions: DataFrame, by: str = "run_id", label: str = "target_revenue") -> DataFrame:
@@ -75,7 +80,7 @@ def residual_density(resid: DataFrame, by: str = "run_id", points: int = DENSITY
         F.max("residual").alias("_hi"),
     )
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    stats = stats.where((F.col("_n") >= 2) & (F.col("_h") > 0))
+    stats = broadcast_if_small(stats.where((F.col("_n") >= 2) & (F.col("_h") > 0)))
     grid_x = F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / (points - 1)
     spread = (
         resid.select(by, "residual")

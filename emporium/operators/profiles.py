@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.stats import bin_edges, equal_width_bin
 from emporium.functions.timecols import utc_date, utc_hour_of_day, utc_hour_start
+from emporium.operators.scans import broadcast_if_small
 
 HISTOGRAM_BINS = 20
 QUANTILE_PROBABILITIES = (0.5, 0.9, 0.99)
@@ -88,7 +89,11 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int = HISTOGRAM_B
     """
     keys = by or []
     bounds = values.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    placed = values.join(bounds, keys) if keys else values.crossJoin(F.broadcast(bounds))
+    if keys:
+        bounds = broadcast_if_small(bounds)
+        placed = values.join(bounds, keys)
+    else:
+        placed = values.crossJoin(F.broadcast(bounds))
     placed = placed.withColumn("bin", equal_width_bin(F.col(value), F.col("_lo"), F.col("_hi"), bins))
     counts = placed.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias(count_name))
 

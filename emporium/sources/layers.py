@@ -56,3 +56,12 @@ def load_results(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(COMPARISON_SCHEMA).option("header", True).csv(path)
     except AnalysisException as err:
         raise MissingTableError(f"results file not found at {path}") from err
+
+
+def read_evolved(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
+    """Read tables written before and after columns were added, as one table.
+
+    Parquet schemas are merged; a column missing from older files reads as
+    null there.
+    """
+    return spark.read.format(fmt).option("mergeSchema", True).load(paths)

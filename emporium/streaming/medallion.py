@@ -65,17 +65,23 @@ def bronze_frame(spark: SparkSession, landing: str, fmt: str = "parquet",
     return stream.select(*BRONZE_SCHEMA.fieldNames())
 
 
+def with_event_watermark(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Bound streaming state by event time: rows more than ``delay`` behind the
+    greatest event time seen in earlier micro-batches are dropped by the
+    stateful operators that follow (they stay in Bronze)."""
+    return events.withWatermark("event_ts", delay)
+
+
 def silver_frame(bronze: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming Silver: parsed, filtered, watermarked and deduplicated."""
     events = envelope.valid_events(bronze).select(*SILVER_COLUMNS)
-    watermarked = events.withWatermark("event_ts", delay)
-    return envelope.deduplicate_events(watermarked, SILVER_COLUMNS)
+    return envelope.deduplicate_events(with_event_watermark(events, delay), SILVER_COLUMNS)
 
 
 def gold_frame(silver: DataFrame, by: list[str] | None = None, delay: str = WATERMARK_DELAY,
                duration: str = GOLD_WINDOW) -> DataFrame:
     """Streaming Gold: events per tumbling window, emitted once the window is closed."""
-    return profiles.gold_minute_counts(silver.withWatermark("event_ts", delay), by=by, duration=duration)
+    return profiles.gold_minute_counts(with_event_watermark(silver, delay), by=by, duration=duration)
 
 
 def write_bronze(spark: SparkSession, landing: str, paths: MedallionPaths, fmt: str = "parquet",
