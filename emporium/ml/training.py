@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -171,10 +170,6 @@ def compare_models(features: DataFrame, models: list[str] = MODEL_NAMES) -> Data
     return error_metrics(predictions, ["Model"]).drop("n_rows")
 
 
-def features_as_array(df: DataFrame, column: str) -> Column:
-    return vector_to_array(df[column]).alias(column)
-
-
 def comparison_long(results: DataFrame) -> DataFrame:
     """A model comparison in long form: one row per model and metric (RMSE, MAE, R2)."""
     return results.unpivot("Model", ["RMSE", "MAE", "R2"], "metric", "value")

@@ -24,7 +24,7 @@ from emporium.workspace import run_folder
 
 # Arrival ranges the landing table is replayed in, and the Bronze cap per trigger (files).
 REPLAY_SLICES = 4
-BRONZE_FILES_PER_TRIGGER = 2
+BRONZE_FILES_PER_TRIGGER = 4
 # Bronze holds every landed record unchanged (DuckDB over the input tables).
 BRONZE_INGEST_SQL = "SELECT record_id, source, arrival_ts, value FROM event_messages"
 

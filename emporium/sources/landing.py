@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emporium.schemas import BRONZE_SCHEMA
+from emporium.sources.tables import spread
 
 
 def publish_messages(messages: DataFrame, target: str, fmt: str = "text", **options: str) -> None:
@@ -94,7 +95,8 @@ def replay_by_arrival(messages: DataFrame, target: str, slices: int = 4, fmt: st
 
     The records are cut into ``slices`` consecutive arrival ranges and each
     range is appended as its own publish, oldest first, so a file stream
-    reading ``target`` meets them in arrival order. Yields after each
+    reading ``target`` meets them in arrival order. Each publish is spread
+    over at least as many files as the cluster has cores. Yields after each
     publish, so callers can let their streams catch up in between, as they
     would while a producer is landing data.
     """
@@ -107,5 +109,5 @@ def replay_by_arrival(messages: DataFrame, target: str, slices: int = 4, fmt: st
             part = part.where(micros >= F.lit(lo))
         if hi is not None:
             part = part.where(micros < F.lit(hi))
-        publish_messages(part, target, fmt=fmt)
+        publish_messages(spread(part), target, fmt=fmt)
         yield lo, hi

@@ -9,7 +9,6 @@ are saved with MLlib's own writer and loaded back for batch scoring.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +50,3 @@ def save_model(model: PipelineModel, root: str, name: str) -> str:
 
 def load_model(root: str, name: str) -> PipelineModel:
     return PipelineModel.load(model_path(root, name))
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex
