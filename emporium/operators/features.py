@@ -124,3 +124,15 @@ def build_feature_table(events: DataFrame, fraction: float = HISTORY_FRACTION, c
     target = F.coalesce(F.col("_spend"), F.lit(0)).cast("double").alias("target_revenue")
     return _finish_features(grouped, [target])
 
+
+
+def attach_target(history_features: DataFrame, spending: DataFrame) -> DataFrame:
+    """Pair history features with future spend: users without future
+    purchases keep their row with a target of 0.
+
+    :func:`build_feature_table` computes both in one aggregate instead; this
+    join form serves feature and spend tables built separately.
+    """
+    target = F.coalesce(F.col("future_spend"), F.lit(0)).cast("double").alias("target_revenue")
+    joined = history_features.join(spending, "user_id", "left")
+    return joined.select(*history_features.columns, target)

@@ -31,10 +31,13 @@ def spread(df: DataFrame) -> DataFrame:
     a table stored as a few unsplittable row groups is round-robined over
     all cores so that per-row work (JSON parsing) runs in parallel.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
         return df
-    return df.repartition(cores)
+    return df if partitions >= cores else df.repartition(cores)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

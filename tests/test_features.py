@@ -105,3 +105,9 @@ def test_feature_table_job_saves_and_missing_table_fails(spark):
     assert saved.count() == feature_plans.build_feature_table(spark, data_dir("sf0.001")).count()
     with pytest.raises(layers.MissingTableError):
         layers.load_features(spark, "/nonexistent/feature_table").count()
+
+
+def test_attach_target_matches_single_aggregate(spark):
+    events = silver_rows(spark, SMALL_CASE)
+    joined = features.attach_target(features.user_history_features(events), features.future_spending(events))
+    assert sorted(joined.collect()) == sorted(features.build_feature_table(events).collect())
