@@ -7,7 +7,7 @@ frames alike; none of them triggers a Spark action.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions import messages as M
@@ -130,15 +130,19 @@ def silver_events(bronze: DataFrame, with_country: bool = False) -> DataFrame:
     return deduplicate_events(valid_events(bronze, with_country=with_country).select(*cols))
 
 
-def rejected_messages(bronze: DataFrame) -> DataFrame:
-    """Landed records that Silver rejects, with the first rule each breaks."""
-    parsed = parse_envelope(bronze)
+def with_reject_reason(parsed: DataFrame) -> DataFrame:
+    """Add ``reason``: the first Silver rule a parsed record breaks, null if none."""
     reason = F.lit(None).cast("string")
     for name, column in reversed(REJECT_REASONS):
         failed = ~F.col(column) if column == "parse_ok" else F.col(column).isNull()
         reason = F.when(failed, F.lit(name)).otherwise(reason)
+    return parsed.withColumn("reason", reason)
+
+
+def rejected_messages(bronze: DataFrame) -> DataFrame:
+    """Landed records that Silver rejects, with the first rule each breaks."""
     return (
-        parsed.withColumn("reason", reason)
+        with_reject_reason(parse_envelope(bronze))
         .where(F.col("reason").isNotNull())
         .select("record_id", "arrival_ts", "reason", "value")
     )
@@ -158,3 +162,25 @@ def landing_records(messages: DataFrame, user: str, sent_at: str, topic: str = "
         F.col(sent_at).alias("arrival_ts"),
         "value",
     )
+
+
+def landing_outcomes(bronze: DataFrame) -> DataFrame:
+    """What became of each landed record: ``accepted``, ``repeat`` or a reject reason.
+
+    A valid record is ``accepted`` when it is the first, in arrival order
+    (``arrival_ts``, then ``record_id``), to produce its Silver row, and a
+    ``repeat`` otherwise. Invalid records carry the first rule they break.
+    One window assigns the order; rejected records are keyed by their own
+    id there, so records whose fields are all null never form one group.
+    """
+    parsed = with_reject_reason(parse_envelope(bronze))
+    silver = to_silver_columns(parsed, extra=["record_id", "arrival_ts", "reason"])
+    valid = F.col("reason").isNull()
+    keys = [F.when(valid, F.col(c)) for c in SILVER_COLUMNS] + [F.when(~valid, F.col("record_id"))]
+    first = Window.partitionBy(*keys).orderBy("arrival_ts", "record_id")
+    outcome = (
+        F.when(~valid, F.col("reason"))
+        .when(F.row_number().over(first) == 1, F.lit("accepted"))
+        .otherwise(F.lit("repeat"))
+    )
+    return silver.select("record_id", "arrival_ts", outcome.alias("outcome"))

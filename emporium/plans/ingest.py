@@ -10,7 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emporium.functions.timecols import utc_date
 from emporium.operators import arrivals, envelope
 from emporium.sources import landing, tables
 from emporium.workspace import run_folder
@@ -117,6 +119,21 @@ SELECT invoice, stock_code, description, quantity, invoice_ts, price, customer_i
 FROM retail_lines
 """
 
+LANDING_QUALITY_SQL = f"""
+SELECT arrival_date, outcome, CAST(COUNT(*) AS BIGINT) AS records
+FROM (
+  SELECT CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE) AS arrival_date,
+         CASE WHEN row_number() OVER (
+                PARTITION BY event_ts, user_id, event_type, item_id, invoice, stock_code, description,
+                             quantity, price, amount, event_date
+                ORDER BY arrival_ts, record_id) = 1 THEN 'accepted' ELSE 'repeat' END AS outcome
+  FROM ({VALID_EVENTS_SQL}) v
+  UNION ALL
+  SELECT CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE), reason FROM ({REJECTED_MESSAGES_SQL}) r
+) o
+GROUP BY 1, 2
+"""
+
 # Default instant for the as-of view of the landing table.
 DEFAULT_AS_OF = dt.datetime(2025, 10, 15, tzinfo=dt.timezone.utc)
 
@@ -180,3 +197,11 @@ def retail_lines_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     target = run_folder(spark, "landing")
     landing.publish_messages(envelope.encode_envelope(lines).select("value"), target)
     return landing.read_landing(spark, target)
+
+
+def landing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival day: records accepted into Silver, re-sent repeats and
+    rejects by reason. Counts add up to the landed records of the day."""
+    outcomes = envelope.landing_outcomes(tables.read_messages(spark, data_dir))
+    return outcomes.groupBy(utc_date("arrival_ts").alias("arrival_date"), "outcome").agg(
+        F.count(F.lit(1)).alias("records"))

@@ -131,3 +131,12 @@ def test_encode_then_parse_round_trip(spark):
     assert mismatched.count() == 0
     null_user = json.loads(encoded.where(F.col("customer_id").isNull()).first().value)
     assert "kullanici_id" in null_user and null_user["kullanici_id"] is None
+
+
+def test_landing_outcomes_account_for_every_record(spark):
+    df = tables.read_messages(spark, data_dir("odd"))
+    outcomes = envelope.landing_outcomes(df)
+    counts = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
+    assert sum(counts.values()) == df.count()
+    assert counts["accepted"] == envelope.silver_events(df).count()
+    assert counts["repeat"] > 0 and counts["not_json"] > 0

@@ -15,6 +15,7 @@ CASES = [
     (ingest, "ingest_counts", "INGEST_COUNTS_SQL"),
     (ingest, "late_arrivals", "LATE_ARRIVALS_SQL"),
     (ingest, "line_amount", "LINE_AMOUNT_SQL"),
+    (ingest, "landing_quality", "LANDING_QUALITY_SQL"),
     (features, "time_cutoff", "TIME_CUTOFF_SQL"),
     (features, "time_split", "TIME_SPLIT_SQL"),
     (features, "user_history_features", "USER_HISTORY_FEATURES_SQL"),
