@@ -4,24 +4,25 @@ top-k per group under skew, and size-checked broadcasts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.timecols import utc_date
-from emporium.workspace import materialize
 
 # Largest number of rows a side may have to be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` materialised, with a broadcast hint only if its row count is within ``max_rows``.
+    """``df`` persisted, with a broadcast hint only if its row count is within ``max_rows``.
 
     Used for per-group statistics (one row per run, model or minute) that are
-    joined back to the rows they summarise. Beyond the bound the join stays
-    a shuffle join.
+    joined back to the rows they summarise. The statistics are computed once
+    (persisted, and recomputed from lineage if an executor is lost); beyond
+    the bound the join stays a shuffle join.
     """
-    stored = materialize(df)
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
