@@ -68,9 +68,14 @@ def test_medallion_counts(spark):
 
 
 def test_gold_by_type_sums_to_gold(spark):
-    by_type = streams.gold_minute_by_type_stream(spark, data_dir(SCALE))
+    layers = {"gold": None, "gold_by_type": ["event_type"]}
+    paths = streams.replay_medallion(spark, data_dir(SCALE), ("bronze", "silver", *layers), gold_by=layers)
+    gold = read_layer_table(spark, paths, "gold").select("window_start", "event_count")
+    by_type = read_layer_table(spark, paths, "gold_by_type", by=["event_type"])
+    summed = by_type.groupBy("window_start").agg(F.sum("event_count").alias("event_count"))
     assert by_type.where(F.col("event_type").isNull()).count() == 0
-    assert by_type.count() > 0
+    assert gold.count() > 0
+    assert summed.exceptAll(gold).count() == 0 and gold.exceptAll(summed).count() == 0
 
 
 def test_backfill_merge_is_exact_and_idempotent(spark):
@@ -81,8 +86,22 @@ def test_backfill_merge_is_exact_and_idempotent(spark):
 
     path = run_folder(spark, "backfill-test")
     messages = tables.read_messages(spark, folder)
-    backfill.create_silver(envelope.silver_events(messages.where("record_id % 2 = 0")), path)
+    early = messages.where(F.col("arrival_ts") < F.lit("2025-10-01 00:00:00").cast("timestamp"))
+    backfill.create_silver(envelope.silver_events(early), path)
     assert backfill.merge_into_silver(spark, envelope.silver_events(messages), path) > 0
     assert backfill.merge_into_silver(spark, envelope.silver_events(messages), path) == 0
     again = backfill.read_silver_table(spark, path)
     assert again.count() == batch.count() and again.exceptAll(batch).count() == 0
+
+
+def test_silver_stream_bounds_on_odd_tables(spark):
+    folder = data_dir("odd")
+    silver = streams.silver_stream(spark, folder)
+    messages = tables.read_messages(spark, folder)
+    batch = envelope.silver_events(messages)
+    valid = envelope.valid_events(messages)
+    required = valid.join(arrivals.late_arrivals(valid).select("record_id"), "record_id", "left_anti")
+    required = required.select(*SILVER_COLUMNS).distinct()
+    assert silver.count() == silver.distinct().count()
+    assert silver.exceptAll(batch).count() == 0
+    assert required.exceptAll(silver).count() == 0
