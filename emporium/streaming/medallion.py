@@ -46,8 +46,21 @@ class MedallionPaths:
         return os.path.join(self.root, "_checkpoints", layer)
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stateful query: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _start(frame: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+           available_now: bool = True, processing_time: str | None = None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a file-sink query.
+
+    ``state_partitions`` sets how many partitions a stateful query keeps its
+    state in. A query takes the session's shuffle partitions when it first
+    starts and keeps that number in its checkpoint for good (restarts reuse
+    it), so the setting is applied only while the query starts.
+    """
     writer = frame.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,7 +68,16 @@ def _start(frame: DataFrame, path: str, checkpoint: str, partition_by: list[str]
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(path)
+    if state_partitions is None:
+        return writer.start(path)
+    conf = frame.sparkSession.conf
+    key = "spark.sql.shuffle.partitions"
+    previous = conf.get(key)
+    conf.set(key, str(state_partitions))
+    try:
+        return writer.start(path)
+    finally:
+        conf.set(key, previous)
 
 
 def bronze_frame(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -91,36 +113,40 @@ def write_bronze(spark: SparkSession, landing: str, paths: MedallionPaths, fmt:
 
 
 def write_silver(spark: SparkSession, paths: MedallionPaths, delay: str = WATERMARK_DELAY,
-                 **trigger) -> StreamingQuery:
+                 state_partitions: int | None = None, **trigger) -> StreamingQuery:
     bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(paths.table("bronze"))
     return _start(silver_frame(bronze, delay), paths.table("silver"), paths.checkpoint("silver"),
-                  partition_by=["event_date"], **trigger)
+                  partition_by=["event_date"], state_partitions=state_partitions, **trigger)
 
 
 def write_gold(spark: SparkSession, paths: MedallionPaths, by: list[str] | None = None, layer: str = "gold",
-               delay: str = WATERMARK_DELAY, **trigger) -> StreamingQuery:
+               delay: str = WATERMARK_DELAY, state_partitions: int | None = None, **trigger) -> StreamingQuery:
     silver = spark.readStream.schema(SILVER_SCHEMA).parquet(paths.table("silver"))
-    return _start(gold_frame(silver, by=by, delay=delay), paths.table(layer), paths.checkpoint(layer), **trigger)
+    return _start(gold_frame(silver, by=by, delay=delay), paths.table(layer), paths.checkpoint(layer),
+                  state_partitions=state_partitions, **trigger)
 
 
 def run_medallion(spark: SparkSession, landing: str, paths: MedallionPaths, fmt: str = "parquet",
                   max_per_trigger: int | None = None, layers: tuple[str, ...] = ("bronze", "silver", "gold"),
-                  gold_by: dict[str, list[str] | None] | None = None) -> None:
+                  gold_by: dict[str, list[str] | None] | None = None,
+                  state_partitions: int | None = None) -> None:
     """Run the layers in order (Bronze, Silver, Gold) until each has caught up.
 
     Every query runs with an ``availableNow`` trigger and stops when it has
     consumed its input; calling this again resumes every layer from its
     checkpoint, so repeated calls after new data lands never lose or repeat
-    rows.
+    rows. Stateful layers keep their state in ``state_partitions`` partitions
+    (default: one per core), fixed when they first start.
     """
     gold_layers = gold_by if gold_by is not None else {"gold": None}
+    partitions = state_partitions or default_state_partitions(spark)
     if "bronze" in layers:
         write_bronze(spark, landing, paths, fmt=fmt, max_per_trigger=max_per_trigger).awaitTermination()
     if "silver" in layers:
-        write_silver(spark, paths).awaitTermination()
+        write_silver(spark, paths, state_partitions=partitions).awaitTermination()
     for layer, by in gold_layers.items():
         if layer in layers:
-            write_gold(spark, paths, by=by, layer=layer).awaitTermination()
+            write_gold(spark, paths, by=by, layer=layer, state_partitions=partitions).awaitTermination()
 
 
 def gold_schema(by: list[str] | None = None) -> StructType:
