@@ -12,6 +12,8 @@ not by one evaluator pass per metric and model.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import (
@@ -158,10 +160,7 @@ def train_models(features: DataFrame, models: list[str] = MODEL_NAMES,
         model, predictions = fit_predict(name, train, test, feature_cols)
         fitted[name] = model
         scored_frames.append(scored(name, predictions))
-    union = scored_frames[0]
-    for frame in scored_frames[1:]:
-        union = union.unionByName(frame)
-    return fitted, union
+    return fitted, reduce(DataFrame.unionByName, scored_frames)
 
 
 def compare_models(features: DataFrame, models: list[str] = MODEL_NAMES) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.ml import importance, training
 from emporium.operators import diagnostics
+from emporium.operators.frames import union_all
 from emporium.plans.features import feature_table, write_feature_table
 from emporium.schemas import LINEAR_MODELS, MODEL_NAMES, TREE_MODELS
 from emporium.sources import layers, runs, tables
@@ -89,7 +90,7 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
         runs.save_model(model, root, name)
         loaded = runs.load_model(root, name)
         frames.append(loaded.transform(table).select(F.lit(name).alias("Model"), "user_id", "prediction"))
-    return _union(frames)
+    return union_all(frames)
 
 
 def planted_target(table: DataFrame) -> DataFrame:
@@ -105,13 +106,6 @@ def planted_signal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.compare_models(table).select("Model", "R2")
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 def train_and_record(spark: SparkSession, features_path: str, root: str, experiment: str = EXPERIMENT):
     """Train the five models on the saved feature table and record everything.
 
@@ -172,7 +166,7 @@ def model_diagnostics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, predictions = _fitted(spark, data_dir, MODEL_NAMES)
     predictions = materialize(predictions)
     paths = write_diagnostics(spark, predictions, fitted, run_folder(spark, "diagnostics"))
-    return _union([
+    return union_all([
         tables.read_layer(spark, path).groupBy("Model").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table"), "Model", "row_count")
         for name, path in paths.items()

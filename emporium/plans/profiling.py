@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import envelope, profiles
+from emporium.operators.frames import union_all
 from emporium.plans.ingest import SILVER_EVENTS_SQL
 from emporium.schemas import RETAIL_LINE_SCHEMA, SILVER_COLUMNS
 from emporium.sources import layers, tables
@@ -206,12 +207,8 @@ def eda_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     silver_path = run_folder(spark, "silver")
     layers.write_silver(silver(spark, data_dir), silver_path)
     paths = write_profiles(layers.read_silver(spark, silver_path), run_folder(spark, "profiles"))
-    summaries = [
+    return union_all([
         tables.read_layer(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("profile"), F.lit(path).alias("path"), "row_count")
         for name, path in paths.items()
-    ]
-    out = summaries[0]
-    for frame in summaries[1:]:
-        out = out.unionByName(frame)
-    return out
+    ])

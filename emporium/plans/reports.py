@@ -10,9 +10,9 @@ their diagnostics written. Every output is a table under one run folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emporium.operators import envelope, features
+from emporium.operators.frames import row_counts
 from emporium.plans.models import train_and_record, write_diagnostics
 from emporium.plans.profiling import write_profiles
 from emporium.sources import landing, layers, tables
@@ -42,12 +42,8 @@ def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     diag = write_diagnostics(spark, predictions, fitted, f"{root}/diagnostics")
     outputs.update({f"diagnostics/{name}": path for name, path in diag.items()})
 
-    counted = [(layer, read_layer_table(spark, paths, layer)) for layer in ("bronze", "silver", "gold")]
-    counted += [(name, tables.read_layer(spark, path)) for name, path in outputs.items()]
-    counted += [("feature_table", layers.load_features(spark, features_path)), ("results_csv", comparison)]
-    summary = [frame.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table"), "row_count")
-               for name, frame in counted]
-    out = summary[0]
-    for frame in summary[1:]:
-        out = out.unionByName(frame)
-    return out
+    written = {layer: read_layer_table(spark, paths, layer) for layer in ("bronze", "silver", "gold")}
+    written.update({name: tables.read_layer(spark, path) for name, path in outputs.items()})
+    written["feature_table"] = layers.load_features(spark, features_path)
+    written["results_csv"] = comparison
+    return row_counts(written)

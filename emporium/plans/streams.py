@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import envelope
+from emporium.operators.frames import row_counts
 from emporium.schemas import BRONZE_SCHEMA
 from emporium.sources import landing, tables
 from emporium.streaming import backfill
@@ -73,12 +74,8 @@ def gold_minute_by_type_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three layers with stops and restarts; report each layer's row count."""
     paths = replay_medallion(spark, data_dir, ("bronze", "silver", "gold"))
-    counts = [
-        read_layer_table(spark, paths, layer).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(layer).alias("layer"), "row_count")
-        for layer in ("bronze", "silver", "gold")
-    ]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    layers = {layer: read_layer_table(spark, paths, layer) for layer in ("bronze", "silver", "gold")}
+    return row_counts(layers, label="layer")
 
 
 def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
