@@ -105,3 +105,15 @@ def test_silver_stream_bounds_on_odd_tables(spark):
     assert silver.count() == silver.distinct().count()
     assert silver.exceptAll(batch).count() == 0
     assert required.exceptAll(silver).count() == 0
+
+
+def test_one_micro_batch_equals_batch(spark):
+    folder = data_dir(SCALE)
+    paths = streams.replay_medallion(spark, folder, ("bronze", "silver", "gold"), slices=1)
+    silver = read_layer_table(spark, paths, "silver")
+    batch = envelope.silver_events(tables.read_messages(spark, folder))
+    assert silver.exceptAll(batch).count() == 0 and batch.exceptAll(silver).count() == 0
+    limit = batch.agg((F.max("event_ts") - F.expr("INTERVAL 10 MINUTES")).alias("w")).first().w
+    closed = profiles.gold_minute_counts(batch).where(F.col("window_end") <= F.lit(limit))
+    gold = read_layer_table(spark, paths, "gold")
+    assert gold.exceptAll(closed).count() == 0 and closed.exceptAll(gold).count() == 0
