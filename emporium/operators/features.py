@@ -6,10 +6,11 @@ microseconds, rounded down). Events before ``C`` are history, events at or
 after it are future. Features only look at history and the target only at
 future purchases, so a feature can never see the period it predicts.
 
-The cutoff is a one-row aggregate, attached to every event by a broadcast
-nested-loop join of that single row. Features and target are columns of
-one ``groupBy("user_id")`` with conditional aggregates, so the table costs
-one shuffle of partial aggregates; the two distinct counts add an
+The cutoff is a one-row aggregate (min and max event time); its single
+value is fetched and attached to every event as a literal, which also lets
+predicates on ``event_ts`` reach the scan. Features and target are columns
+of one ``groupBy("user_id")`` with conditional aggregates, so the table
+costs one shuffle of partial aggregates; the two distinct counts add an
 ``Expand`` that is deduplicated map-side before the shuffle.
 """
 
@@ -41,15 +42,22 @@ def time_cutoff(events: DataFrame, fraction: float = HISTORY_FRACTION) -> DataFr
     return bounds.withColumn("cutoff_ts", F.timestamp_micros(F.unix_micros("min_ts") + span))
 
 
-def attach_cutoff(events: DataFrame, cutoff: DataFrame | dt.datetime | Column) -> DataFrame:
+def cutoff_instant(cutoff: DataFrame) -> dt.datetime | None:
+    """The single ``cutoff_ts`` of a :func:`time_cutoff` frame (runs that one-row aggregate)."""
+    row = cutoff.select("cutoff_ts").first()
+    return row["cutoff_ts"] if row else None
+
+
+def attach_cutoff(events: DataFrame, cutoff: DataFrame | dt.datetime | Column | None) -> DataFrame:
     """Give every event the split instant as column ``cutoff_ts``.
 
-    ``cutoff`` is the one-row frame of :func:`time_cutoff` (joined as a
-    broadcast single row) or a fixed instant (a literal, which keeps filters
-    on ``event_ts`` pushable).
+    ``cutoff`` is the one-row frame of :func:`time_cutoff` (its value is
+    fetched) or a fixed instant; either way it is attached as a literal, so
+    filters on ``event_ts`` stay pushable. A null cutoff (no events) puts
+    every event in neither period.
     """
     if isinstance(cutoff, DataFrame):
-        return events.crossJoin(F.broadcast(cutoff.select("cutoff_ts")))
+        cutoff = cutoff_instant(cutoff)
     value = cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("timestamp")
     return events.withColumn("cutoff_ts", value)
 

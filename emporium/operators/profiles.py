@@ -7,6 +7,7 @@ number of groups (event types, bins), never over raw rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,14 +66,13 @@ def daily_traffic(events: DataFrame) -> DataFrame:
 def event_type_distribution(events: DataFrame) -> DataFrame:
     """Count and share of each event type.
 
-    The total is the one-row sum of the per-type counts, joined as a
-    broadcast single row.
+    The per-type counts are computed once and kept; their total (one
+    number) is summed from them and divides each count.
     """
     counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
-    total = counts.agg(F.sum("event_count").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "event_type", "event_count", (F.col("event_count") / F.col("_total")).alias("share")
-    )
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    total = counts.agg(F.sum("event_count")).first()[0]
+    return counts.select("event_type", "event_count", (F.col("event_count") / F.lit(total)).alias("share"))
 
 
 def events_per_user(events: DataFrame) -> DataFrame:
@@ -93,12 +93,14 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int = HISTOGRAM_B
         bounds = broadcast_if_small(bounds)
         placed = values.join(bounds, keys)
     else:
-        placed = values.crossJoin(F.broadcast(bounds))
+        lo, hi = bounds.first()
+        bounds = bounds.sparkSession.createDataFrame([(lo, hi)], bounds.schema)
+        placed = values.withColumns({"_lo": F.lit(lo).cast(bounds.schema["_lo"].dataType),
+                                     "_hi": F.lit(hi).cast(bounds.schema["_hi"].dataType)})
     placed = placed.withColumn("bin", equal_width_bin(F.col(value), F.col("_lo"), F.col("_hi"), bins))
     counts = placed.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias(count_name))
 
-    grid = bounds.crossJoin(F.broadcast(values.sparkSession.range(1, bins + 1).select(
-        F.col("id").cast("int").alias("bin"))))
+    grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     grid = grid.where((F.col("_lo") != F.col("_hi")) | (F.col("bin") == 1))
     width = (F.col("_hi") - F.col("_lo")) / bins
     low, high = bin_edges(F.col("_lo").cast("double"), width, F.col("bin"))
