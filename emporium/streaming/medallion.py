@@ -53,15 +53,17 @@ def default_state_partitions(spark: SparkSession) -> int:
 
 def _start(frame: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
            available_now: bool = True, processing_time: str | None = None,
-           state_partitions: int | None = None) -> StreamingQuery:
+           state_partitions: int | None = None, table_format: str = "parquet") -> StreamingQuery:
     """Start a file-sink query.
 
     ``state_partitions`` sets how many partitions a stateful query keeps its
     state in. A query takes the session's shuffle partitions when it first
     starts and keeps that number in its checkpoint for good (restarts reuse
     it), so the setting is applied only while the query starts.
+    ``table_format`` is any file-sink format (``parquet`` by default, or a
+    table format such as ``delta`` when its connector is installed).
     """
-    writer = frame.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = frame.writeStream.format(table_format).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if available_now:
@@ -149,6 +151,23 @@ def run_medallion(spark: SparkSession, landing: str, paths: MedallionPaths, fmt:
             write_gold(spark, paths, by=by, layer=layer, state_partitions=partitions).awaitTermination()
 
 
+def start_medallion(spark: SparkSession, landing: str, paths: MedallionPaths, fmt: str = "parquet",
+                    max_per_trigger: int | None = None, interval: str = "1 minute",
+                    state_partitions: int | None = None) -> list[StreamingQuery]:
+    """Start Bronze, Silver and Gold as continuous queries; return them.
+
+    Each layer polls its input every ``interval`` and keeps running until
+    stopped; each resumes from its own checkpoint when started again.
+    """
+    partitions = state_partitions or default_state_partitions(spark)
+    trigger = {"available_now": False, "processing_time": interval}
+    return [
+        write_bronze(spark, landing, paths, fmt=fmt, max_per_trigger=max_per_trigger, **trigger),
+        write_silver(spark, paths, state_partitions=partitions, **trigger),
+        write_gold(spark, paths, state_partitions=partitions, **trigger),
+    ]
+
+
 def gold_schema(by: list[str] | None = None) -> StructType:
     extra = [StructField(c, StringType()) for c in (by or [])]
     return StructType([

@@ -117,3 +117,26 @@ def test_one_micro_batch_equals_batch(spark):
     closed = profiles.gold_minute_counts(batch).where(F.col("window_end") <= F.lit(limit))
     gold = read_layer_table(spark, paths, "gold")
     assert gold.exceptAll(closed).count() == 0 and closed.exceptAll(gold).count() == 0
+
+
+def test_continuous_layers_catch_up(spark):
+    from emporium.sources import landing
+    from emporium.streaming.medallion import MedallionPaths, start_medallion
+
+    folder = data_dir(SCALE)
+    messages = tables.read_messages(spark, folder)
+    paths = MedallionPaths(run_folder(spark, "continuous"))
+    for _ in landing.replay_by_arrival(messages, paths.table("landing"), slices=1):
+        pass
+    queries = start_medallion(spark, paths.table("landing"), paths, interval="1 second")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    bronze = read_layer_table(spark, paths, "bronze")
+    assert bronze.count() == messages.count()
+    silver = read_layer_table(spark, paths, "silver")
+    assert silver.count() == silver.distinct().count()
+    assert silver.exceptAll(envelope.silver_events(messages)).count() == 0
