@@ -139,7 +139,7 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver parsed once and materialised in the checkpoint folder.
+    """Silver parsed once and staged as a Parquet table in the work folder.
 
     The split needs two passes over Silver (the cutoff, then the
     features); reading the stored copy twice is cheaper than parsing every
@@ -216,9 +216,9 @@ def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, materialised in the checkpoint folder.
+    """The feature table, staged as a Parquet table in the work folder.
 
-    Training makes many passes over it; the checkpoint cuts the lineage
+    Training makes many passes over it; the stored copy cuts the lineage
     back to the raw messages so passes (and recovery from a lost executor)
     never re-parse them.
     """

@@ -2,8 +2,8 @@
 importances, saved-model scoring, the planted-signal check, and the
 training and diagnostics jobs that write everything as tables.
 
-The feature table is materialised in the checkpoint folder before any
-training, so MLlib's many passes never recompute it from raw messages.
+The feature table is staged as a Parquet table in the work folder before
+any training, so MLlib's many passes never recompute it from raw messages.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def planted_target(table: DataFrame) -> DataFrame:
 
 def planted_signal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out R2 of the five models on a target with a planted linear signal."""
-    table = materialize(planted_target(feature_table(spark, data_dir)))
+    table = planted_target(feature_table(spark, data_dir))
     return training.compare_models(table).select("Model", "R2")
 
 
@@ -115,7 +115,7 @@ def train_and_record(spark: SparkSession, features_path: str, root: str, experim
     returns the comparison read back from the CSV, the fitted pipelines and
     the held-out predictions.
     """
-    table = materialize(layers.load_features(spark, features_path))
+    table = layers.load_features(spark, features_path)
     fitted, predictions = training.train_models(table, MODEL_NAMES)
     predictions = materialize(predictions)
     results = training.error_metrics(predictions, ["Model"]).drop("n_rows")

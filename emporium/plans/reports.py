@@ -17,7 +17,7 @@ from emporium.plans.models import train_and_record, write_diagnostics
 from emporium.plans.profiling import write_profiles
 from emporium.sources import landing, layers, tables
 from emporium.streaming.medallion import MedallionPaths, read_layer_table, run_medallion
-from emporium.workspace import materialize, run_folder
+from emporium.workspace import run_folder
 
 PUBLISH_SLICES = 4
 
@@ -36,7 +36,7 @@ def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = {f"profile/{name}": path for name, path in write_profiles(silver, f"{root}/profiles").items()}
 
     features_path = f"{root}/feature_table"
-    layers.save_features(features.build_feature_table(materialize(silver)), features_path)
+    layers.save_features(features.build_feature_table(silver), features_path)
     comparison, fitted, predictions = train_and_record(spark, features_path, f"{root}/training")
     outputs["runs"] = f"{root}/training/runs"
     diag = write_diagnostics(spark, predictions, fitted, f"{root}/diagnostics")

@@ -40,12 +40,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), "emporium", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the work root and continue from it.
 
-    Used before multi-pass work (model training) so that every pass, and
-    any recovery from a lost executor, starts from stored rows instead of
-    recomputing the whole lineage.
+    Used before multi-pass work (the time split, model training) so that
+    every pass, and any recovery from a lost executor, starts from stored
+    rows instead of recomputing the whole lineage. Parquet keeps later
+    passes columnar: a pass that needs one column reads one column.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
