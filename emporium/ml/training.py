@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import (
@@ -152,14 +153,25 @@ def train_models(features: DataFrame, models: list[str] = MODEL_NAMES,
                  feature_cols: list[str] = FEATURE_COLUMNS) -> tuple[dict[str, PipelineModel], DataFrame]:
     """Fit every model on the keyed training split; return the fitted
     pipelines and the union of their test predictions
-    (``Model, user_id, target_revenue, prediction``)."""
+    (``Model, user_id, target_revenue, prediction``).
+
+    Assembly and scaling are fitted once on the training rows and shared:
+    the scaled training rows are persisted for the fits, and each returned
+    pipeline is that preparation followed by its model, the same stages a
+    full ``Pipeline.fit`` would produce.
+    """
     train, test = train_test_split(features)
+    prep = Pipeline(stages=[assembler(feature_cols), scaler()]).fit(train)
+    prepared = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     fitted: dict[str, PipelineModel] = {}
     scored_frames = []
-    for name in models:
-        model, predictions = fit_predict(name, train, test, feature_cols)
-        fitted[name] = model
-        scored_frames.append(scored(name, predictions))
+    try:
+        for name in models:
+            model = PipelineModel(stages=[*prep.stages, regressor(name).fit(prepared)])
+            fitted[name] = model
+            scored_frames.append(scored(name, model.transform(test)))
+    finally:
+        prepared.unpersist()
     return fitted, reduce(DataFrame.unionByName, scored_frames)
 
 
