@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +58,9 @@ def late_arrivals(valid: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     before that watermark.
     """
     bucket = utc_minute_start("arrival_ts").alias("_bucket")
-    rows = valid.select("record_id", "event_ts", "arrival_ts", bucket)
+    # Four narrow columns per record, kept so that the per-minute maxima and
+    # the in-minute order both read them without parsing the messages again.
+    rows = valid.select("record_id", "event_ts", "arrival_ts", bucket).persist(StorageLevel.MEMORY_AND_DISK)
 
     bucket_max = rows.groupBy("_bucket").agg(F.max("event_ts").alias("_bucket_max"))
     carried = running_by_day(bucket_max, "_bucket", "_bucket_max", "max", inclusive=False, out="_before")

@@ -93,6 +93,7 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int = HISTOGRAM_B
         bounds = broadcast_if_small(bounds)
         placed = values.join(bounds, keys)
     else:
+        values = values.persist(StorageLevel.MEMORY_AND_DISK)
         lo, hi = bounds.first()
         bounds = bounds.sparkSession.createDataFrame([(lo, hi)], bounds.schema)
         placed = values.withColumns({"_lo": F.lit(lo).cast(bounds.schema["_lo"].dataType),
@@ -116,7 +117,11 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int = HISTOGRAM_B
 
 
 def user_activity_histogram(events: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Histogram of events per user in ``bins`` equal-width bins."""
+    """Histogram of events per user in ``bins`` equal-width bins.
+
+    The per-user counts (one row per user) are kept after the pass that
+    finds their range, so the events are read once.
+    """
     return equal_width_histogram(events_per_user(events), "c", bins, count_name="users")
 
 
