@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.timecols import utc_minute_start
 from emporium.operators.scans import running_by_day
+from emporium.workspace import materialize
 
 # Watermark delay of the streaming Silver layer.
 DEFAULT_DELAY = "10 minutes"
@@ -58,9 +58,10 @@ def late_arrivals(valid: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     before that watermark.
     """
     bucket = utc_minute_start("arrival_ts").alias("_bucket")
-    # Four narrow columns per record, kept so that the per-minute maxima and
-    # the in-minute order both read them without parsing the messages again.
-    rows = valid.select("record_id", "event_ts", "arrival_ts", bucket).persist(StorageLevel.MEMORY_AND_DISK)
+    # Four narrow columns per record, staged as a table so that the
+    # per-minute maxima and the in-minute order both read them without
+    # parsing the messages again.
+    rows = materialize(valid.select("record_id", "event_ts", "arrival_ts", bucket), "arrival-order")
 
     bucket_max = rows.groupBy("_bucket").agg(F.max("event_ts").alias("_bucket_max"))
     carried = running_by_day(bucket_max, "_bucket", "_bucket_max", "max", inclusive=False, out="_before")
