@@ -19,7 +19,17 @@ class MissingTableError(FileNotFoundError):
 
 
 def write_silver(silver: DataFrame, path: str, mode: str = "overwrite") -> None:
-    silver.write.mode(mode).partitionBy("event_date").parquet(path)
+    """Write Silver partitioned by ``event_date``, rows in event-time order.
+
+    Rows are range-partitioned by (event_date, event_ts) first, so each
+    task writes a contiguous stretch of time: a date gets one file per task
+    that covers it (a large day is still split over several tasks), and
+    every file's min/max statistics on ``event_ts`` are tight for later
+    time filters.
+    """
+    partitions = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = silver.repartitionByRange(partitions, "event_date", "event_ts").sortWithinPartitions("event_ts")
+    ordered.write.mode(mode).partitionBy("event_date").parquet(path)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
