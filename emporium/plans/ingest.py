@@ -186,16 +186,23 @@ def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelope.line_amount(tables.retail_lines(spark, data_dir))
 
 
-def retail_lines_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+# Messages per landed file; with a consumer cap of k files per trigger, at
+# most k times this many messages reach one micro-batch.
+MESSAGES_PER_FILE = 10_000
+
+
+def retail_lines_to_messages(spark: SparkSession, data_dir: str,
+                             max_records_per_file: int = MESSAGES_PER_FILE) -> DataFrame:
     """Encode retail lines as messages and publish them to a landing folder.
 
     Lines are read with the declared schema, encoded, and written to a new
-    landing folder as JSON lines; the returned messages are read back from
-    that folder.
+    landing folder as JSON lines of at most ``max_records_per_file``
+    messages each; the returned messages are read back from that folder.
     """
     lines = tables.retail_lines(spark, data_dir)
     target = run_folder(spark, "landing")
-    landing.publish_messages(envelope.encode_envelope(lines).select("value"), target)
+    messages = envelope.encode_envelope(lines).select("value")
+    landing.publish_messages(messages, target, max_records_per_file=max_records_per_file)
     return landing.read_landing(spark, target)
 
 

@@ -20,14 +20,19 @@ from emporium.schemas import BRONZE_SCHEMA
 from emporium.sources.tables import spread
 
 
-def publish_messages(messages: DataFrame, target: str, fmt: str = "text", **options: str) -> None:
+def publish_messages(messages: DataFrame, target: str, fmt: str = "text",
+                     max_records_per_file: int | None = None, **options: str) -> None:
     """Append messages to a landing folder, or send them to a Kafka topic.
 
     ``fmt="text"`` writes the ``value`` column as JSON lines;
     ``fmt="parquet"`` writes every column; ``fmt="kafka"`` sends ``value``
     to the topic named by ``target`` (``kafka.bootstrap.servers`` must be
-    among ``options``).
+    among ``options``). ``max_records_per_file`` caps each landed file, so a
+    stream reading ``k`` files per trigger takes at most ``k`` times that
+    many messages per micro-batch.
     """
+    if max_records_per_file:
+        options = {**options, "maxRecordsPerFile": str(max_records_per_file)}
     if fmt == "kafka":
         writer = messages.select(F.col("value").cast("string")).write.format("kafka").option("topic", target)
         writer.options(**options).save()

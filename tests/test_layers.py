@@ -30,3 +30,17 @@ def test_comparison_long_keeps_null_metrics(spark):
     rows = {r.metric: r.value for r in comparison_long(results).collect()}
     assert rows == {"RMSE": 2.0, "MAE": 1.0, "R2": None}
     assert comparison_long(results).where(F.col("Model") != "GBT_Regressor").count() == 0
+
+
+def test_publish_caps_messages_per_file(spark, tmp_path):
+    import os
+
+    from emporium.sources import landing
+
+    # Made-up message values for the test.
+    messages = spark.createDataFrame([(f'{{"n": {i}}}',) for i in range(25)], "value string").coalesce(1)
+    landing.publish_messages(messages, str(tmp_path / "landing"), max_records_per_file=10)
+    files = [f for f in os.listdir(tmp_path / "landing") if f.startswith("part-")]
+    assert len(files) == 3
+    assert sorted(r.value for r in landing.read_landing(spark, str(tmp_path / "landing")).collect()) == sorted(
+        r.value for r in messages.collect())
