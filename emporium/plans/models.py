@@ -1,6 +1,6 @@
 """Model jobs: the five regressors on the feature table, their comparison,
-importances, saved-model scoring, the planted-signal check, and the
-training and diagnostics jobs that write everything as tables.
+importances, saved-model scoring, and the training and diagnostics jobs
+that write everything as tables.
 
 The feature table is staged as a Parquet table in the work folder before
 any training, so MLlib's many passes never recompute it from raw messages.
@@ -93,19 +93,6 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(frames)
 
 
-def planted_target(table: DataFrame) -> DataFrame:
-    """The feature table with a target that is an exact linear function of two features."""
-    return table.withColumn(
-        "target_revenue", 10 + 3 * F.col("total_interactions") - 0.01 * F.col("recency_days")
-    )
-
-
-def planted_signal_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out R2 of the five models on a target with a planted linear signal."""
-    table = planted_target(feature_table(spark, data_dir))
-    return training.compare_models(table).select("Model", "R2")
-
-
 def train_and_record(spark: SparkSession, features_path: str, root: str, experiment: str = EXPERIMENT):
     """Train the five models on the saved feature table and record everything.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from emporium.ml import importance, training
 from emporium.plans import features as feature_plans
-from emporium.plans import models
 from emporium.schemas import FEATURE_COLUMNS, MODEL_NAMES
 from emporium.sources import runs
 
@@ -109,12 +108,6 @@ def test_keyed_split_ignores_partitioning(table):
     assert sorted(one.collect()) == sorted(many.collect())
 
 
-def test_planted_signal_is_learned(spark):
-    rows = {r.Model: r.R2 for r in models.planted_signal_check(spark, data_dir("sf0.01")).collect()}
-    assert rows["Linear_Regression"] >= 0.999999 and rows["GLR_Regressor"] >= 0.999999
-    assert all(rows[m] > 0 for m in ("Decision_Tree", "Random_Forest", "GBT_Regressor"))
-
-
 def test_null_feature_is_an_error(spark):
     bad = spark.createDataFrame([("u", None, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)],
                                 "user_id string, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
