@@ -44,4 +44,4 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return data_dir("odd") if os.path.isdir(data_dir("odd")) else os.path.join(os.path.dirname(DATA_ROOT), "odd")
+    return data_dir("odd")

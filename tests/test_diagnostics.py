@@ -10,6 +10,7 @@ from emporium.plans import tracking
 
 
 def test_metrics_small_case(spark):
+    # Made-up actual and predicted values for the test.
     preds = spark.createDataFrame([("r", 1.0, 1.0), ("r", 2.0, 2.0), ("r", 3.0, 4.0), ("r", 4.0, 3.0)],
                                   "run_id string, target_revenue double, prediction double")
     m = error_metrics(preds, ["run_id"]).first()
@@ -21,6 +22,7 @@ def test_metrics_small_case(spark):
 
 
 def test_r2_null_for_constant_label(spark):
+    # Made-up predictions of a constant label.
     preds = spark.createDataFrame([("r", 2.0, 1.0), ("r", 2.0, 3.0)], "run_id string, target_revenue double, prediction double")
     assert error_metrics(preds, ["run_id"]).first().R2 is None
 

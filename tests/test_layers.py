@@ -8,6 +8,7 @@ from emporium.sources import layers
 
 
 def test_read_evolved_fills_missing_column(spark, tmp_path):
+    # Made-up rows written before and after a column was added.
     old = spark.createDataFrame([("a", 1)], "user_id string, n int")
     new = spark.createDataFrame([("b", 2, "Belgium")], "user_id string, n int, country string")
     old.write.parquet(str(tmp_path / "old"))
@@ -17,6 +18,7 @@ def test_read_evolved_fills_missing_column(spark, tmp_path):
 
 
 def test_results_csv_round_trip(spark, tmp_path):
+    # A made-up comparison row.
     results = spark.createDataFrame([("Linear_Regression", 1.5, 0.5, None, 53.25, 17.75)], COMPARISON_SCHEMA)
     layers.export_results(results, str(tmp_path / "csv"))
     back = layers.load_results(spark, str(tmp_path / "csv"))
@@ -26,6 +28,7 @@ def test_results_csv_round_trip(spark, tmp_path):
 
 
 def test_comparison_long_keeps_null_metrics(spark):
+    # A made-up comparison row with a missing R2.
     results = spark.createDataFrame([("GBT_Regressor", 2.0, 1.0, None, 71.0, 35.5)], COMPARISON_SCHEMA)
     rows = {r.metric: r.value for r in comparison_long(results).collect()}
     assert rows == {"RMSE": 2.0, "MAE": 1.0, "R2": None}

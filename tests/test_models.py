@@ -109,6 +109,7 @@ def test_keyed_split_ignores_partitioning(table):
 
 
 def test_null_feature_is_an_error(spark):
+    # A made-up feature row with a missing value.
     bad = spark.createDataFrame([("u", None, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)],
                                 "user_id string, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
                                 + ", target_revenue double")

@@ -41,6 +41,7 @@ def test_histogram_counts_sum_to_users(spark):
 
 
 def test_histogram_single_value(spark):
+    # Made-up per-user counts, all equal.
     values = spark.createDataFrame([(5,), (5,), (5,)], "c long")
     rows = profiles.equal_width_histogram(values, "c", 20, count_name="users").collect()
     assert [(r.bin, r.bin_low, r.bin_high, r.users) for r in rows] == [(1, 5.0, 5.0, 3)]
