@@ -31,6 +31,11 @@ from emporium.sources.landing import read_message_stream
 
 WATERMARK_DELAY = "10 minutes"
 GOLD_WINDOW = "1 minute"
+# State store implementations a stateful layer can keep its state in.
+STATE_STORES = {
+    "hdfs": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,8 @@ def default_state_partitions(spark: SparkSession) -> int:
 
 def _start(frame: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
            available_now: bool = True, processing_time: str | None = None,
-           state_partitions: int | None = None, table_format: str = "parquet") -> StreamingQuery:
+           state_partitions: int | None = None, table_format: str = "parquet",
+           state_store: str | None = None) -> StreamingQuery:
     """Start a file-sink query.
 
     ``state_partitions`` sets how many partitions a stateful query keeps its
@@ -62,6 +68,8 @@ def _start(frame: DataFrame, path: str, checkpoint: str, partition_by: list[str]
     it), so the setting is applied only while the query starts.
     ``table_format`` is any file-sink format (``parquet`` by default, or a
     table format such as ``delta`` when its connector is installed).
+    ``state_store`` (``hdfs`` or ``rocksdb``) is likewise fixed when the
+    query first starts; RocksDB keeps large state off the JVM heap.
     """
     writer = frame.writeStream.format(table_format).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
@@ -70,16 +78,23 @@ def _start(frame: DataFrame, path: str, checkpoint: str, partition_by: list[str]
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    if state_partitions is None:
-        return writer.start(path)
+    settings = {}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if state_store is not None:
+        settings["spark.sql.streaming.stateStore.providerClass"] = STATE_STORES[state_store]
     conf = frame.sparkSession.conf
-    key = "spark.sql.shuffle.partitions"
-    previous = conf.get(key)
-    conf.set(key, str(state_partitions))
+    previous = {key: conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        conf.set(key, value)
     try:
         return writer.start(path)
     finally:
-        conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
 
 
 def bronze_frame(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -115,40 +130,45 @@ def write_bronze(spark: SparkSession, landing: str, paths: MedallionPaths, fmt:
 
 
 def write_silver(spark: SparkSession, paths: MedallionPaths, delay: str = WATERMARK_DELAY,
-                 state_partitions: int | None = None, **trigger) -> StreamingQuery:
+                 state_partitions: int | None = None, state_store: str | None = None,
+                 **trigger) -> StreamingQuery:
     bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(paths.table("bronze"))
     return _start(silver_frame(bronze, delay), paths.table("silver"), paths.checkpoint("silver"),
-                  partition_by=["event_date"], state_partitions=state_partitions, **trigger)
+                  partition_by=["event_date"], state_partitions=state_partitions, state_store=state_store,
+                  **trigger)
 
 
 def write_gold(spark: SparkSession, paths: MedallionPaths, by: list[str] | None = None, layer: str = "gold",
-               delay: str = WATERMARK_DELAY, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+               delay: str = WATERMARK_DELAY, state_partitions: int | None = None, state_store: str | None = None,
+               **trigger) -> StreamingQuery:
     silver = spark.readStream.schema(SILVER_SCHEMA).parquet(paths.table("silver"))
     return _start(gold_frame(silver, by=by, delay=delay), paths.table(layer), paths.checkpoint(layer),
-                  state_partitions=state_partitions, **trigger)
+                  state_partitions=state_partitions, state_store=state_store, **trigger)
 
 
 def run_medallion(spark: SparkSession, landing: str, paths: MedallionPaths, fmt: str = "parquet",
                   max_per_trigger: int | None = None, layers: tuple[str, ...] = ("bronze", "silver", "gold"),
                   gold_by: dict[str, list[str] | None] | None = None,
-                  state_partitions: int | None = None) -> None:
+                  state_partitions: int | None = None, state_store: str | None = None) -> None:
     """Run the layers in order (Bronze, Silver, Gold) until each has caught up.
 
     Every query runs with an ``availableNow`` trigger and stops when it has
     consumed its input; calling this again resumes every layer from its
     checkpoint, so repeated calls after new data lands never lose or repeat
     rows. Stateful layers keep their state in ``state_partitions`` partitions
-    (default: one per core), fixed when they first start.
+    (default: one per core) of the ``state_store`` implementation (default:
+    the session's), both fixed when they first start.
     """
     gold_layers = gold_by if gold_by is not None else {"gold": None}
     partitions = state_partitions or default_state_partitions(spark)
     if "bronze" in layers:
         write_bronze(spark, landing, paths, fmt=fmt, max_per_trigger=max_per_trigger).awaitTermination()
     if "silver" in layers:
-        write_silver(spark, paths, state_partitions=partitions).awaitTermination()
+        write_silver(spark, paths, state_partitions=partitions, state_store=state_store).awaitTermination()
     for layer, by in gold_layers.items():
         if layer in layers:
-            write_gold(spark, paths, by=by, layer=layer, state_partitions=partitions).awaitTermination()
+            write_gold(spark, paths, by=by, layer=layer, state_partitions=partitions,
+                       state_store=state_store).awaitTermination()
 
 
 def start_medallion(spark: SparkSession, landing: str, paths: MedallionPaths, fmt: str = "parquet",

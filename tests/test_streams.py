@@ -140,3 +140,19 @@ def test_continuous_layers_catch_up(spark):
     silver = read_layer_table(spark, paths, "silver")
     assert silver.count() == silver.distinct().count()
     assert silver.exceptAll(envelope.silver_events(messages)).count() == 0
+
+
+def test_rocksdb_state_store_gives_the_same_layers(spark, tmp_path):
+    from emporium.sources import landing
+    from emporium.streaming.medallion import MedallionPaths
+
+    folder = data_dir(SCALE)
+    messages = tables.read_messages(spark, folder)
+    paths = MedallionPaths(str(tmp_path / "rocksdb"))
+    for _ in landing.replay_by_arrival(messages, paths.table("landing"), slices=1):
+        run_medallion(spark, paths.table("landing"), paths, state_store="rocksdb")
+    silver = read_layer_table(spark, paths, "silver")
+    batch = envelope.silver_events(messages)
+    assert silver.exceptAll(batch).count() == 0 and batch.exceptAll(silver).count() == 0
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != \
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
