@@ -14,10 +14,11 @@ copy; other partitions are not touched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.schemas import SILVER_COLUMNS
 from emporium.sources import layers
-from emporium.workspace import run_folder
+from emporium.workspace import materialize, run_folder
 
 
 def create_silver(silver: DataFrame, path: str) -> None:
@@ -30,22 +31,30 @@ def read_silver_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def new_rows(candidates: DataFrame, existing: DataFrame, keys: list[str] = SILVER_COLUMNS) -> DataFrame:
-    """Candidate rows with no equal stored row (null-safe on every key column)."""
-    condition = [candidates[c].eqNullSafe(existing[c]) for c in keys]
-    return candidates.dropDuplicates(keys).join(existing, condition, "left_anti")
+    """Candidate rows with no equal stored row (null-safe on every key column).
+
+    Only the stored ``event_date`` partitions that candidates fall in are
+    compared: their dates (at most one per calendar day) become a partition
+    filter, so a backfill of a few late days does not read all of Silver.
+    """
+    dates = [row[0] for row in candidates.select("event_date").distinct().collect()]
+    relevant = existing.where(F.col("event_date").isin(dates))
+    condition = [candidates[c].eqNullSafe(relevant[c]) for c in keys]
+    return candidates.join(relevant, condition, "left_anti")
 
 
 def merge_into_silver(spark: SparkSession, candidates: DataFrame, path: str) -> int:
     """Insert the candidate rows that Silver lacks; return how many were inserted."""
     existing = read_silver_table(spark, path)
+    staged = materialize(candidates.select(*SILVER_COLUMNS).dropDuplicates(), "backfill-candidates")
     staged_new = run_folder(spark, "backfill-new")
-    layers.write_silver(new_rows(candidates.select(*SILVER_COLUMNS), existing), staged_new)
+    layers.write_silver(new_rows(staged, existing), staged_new)
     inserted = read_silver_table(spark, staged_new)
     count = inserted.count()
     if count == 0:
         return 0
-    touched = inserted.select("event_date").distinct()
-    rewrite = existing.join(touched, "event_date", "left_semi").select(*SILVER_COLUMNS).unionByName(inserted)
+    touched = [row[0] for row in inserted.select("event_date").distinct().collect()]
+    rewrite = existing.where(F.col("event_date").isin(touched)).select(*SILVER_COLUMNS).unionByName(inserted)
     staged_rewrite = run_folder(spark, "backfill-rewrite")
     layers.write_silver(rewrite, staged_rewrite)
     replacement = read_silver_table(spark, staged_rewrite)
