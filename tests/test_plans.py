@@ -42,3 +42,19 @@ def test_as_of_filter_reaches_the_scan(spark):
 def test_no_python_evaluation(spark, job):
     text = plan_text(job(spark, data_dir("sf0.01")))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_backfill_reads_only_touched_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from emporium.streaming import backfill
+    from emporium.workspace import materialize, run_folder
+
+    messages = tables.read_messages(spark, data_dir("sf0.001"))
+    path = run_folder(spark, "plan-backfill")
+    split = F.lit("2025-11-20 00:00:00").cast("timestamp")
+    backfill.create_silver(envelope.silver_events(messages.where(F.col("arrival_ts") < split)), path)
+    late = materialize(envelope.silver_events(messages.where(F.col("arrival_ts") >= split)))
+    text = plan_text(backfill.new_rows(late, backfill.read_silver_table(spark, path)))
+    filters = [line for line in text.splitlines() if line.strip().startswith("PartitionFilters")]
+    assert any("event_date" in line and " IN (" in line for line in filters)
