@@ -57,4 +57,4 @@ def test_backfill_reads_only_touched_partitions(spark):
     late = materialize(envelope.silver_events(messages.where(F.col("arrival_ts") >= split)))
     text = plan_text(backfill.new_rows(late, backfill.read_silver_table(spark, path)))
     filters = [line for line in text.splitlines() if line.strip().startswith("PartitionFilters")]
-    assert any("event_date" in line and " IN (" in line for line in filters)
+    assert any("event_date" in line and (" IN (" in line or " INSET " in line) for line in filters)
