@@ -16,7 +16,12 @@ Subpackages:
 * ``sources`` - reading and writing tables, landing folders and run records.
 * ``streaming`` - the Bronze, Silver and Gold streaming queries.
 * ``ml`` - feature assembly, scaling, the five regressors and importances.
-* ``plans`` - complete jobs over a folder of input tables.
+* ``plans`` - complete jobs over a folder of input tables, each
+  ``job(spark, data_dir) -> DataFrame``; ``python -m emporium JOB DATA_DIR``
+  runs one from a shell.
+
+Jobs write their tables under the folder named by ``spark.checkpoint.dir``
+(see ``emporium.workspace``), a new subfolder per run.
 """
 
 __version__ = "0.1.0"
