@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -21,6 +20,9 @@ SIMILARITY = 0.8
 # 24 bands of 5: two texts with a similarity of 0.8 share a band with a
 # probability of 0.9999, with 0.9 all but surely.
 BANDS, BAND_ROWS = 24, 5
+# Texts of a band that all others in it are compared with in one search.
+CENTRES = 8
+SEARCHES = 3
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _BYTE[[9, 10, 11, 12, 13, 32]] = 0
@@ -118,33 +120,40 @@ def classes(links: DataFrame) -> DataFrame:
     Every node takes the least class around it, then the class of that class,
     until nothing changes. Chains so shorten by half in each step.
     """
-    both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    now = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("class")), "classes")
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    start = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("class"))
+    now = materialize(start.select("node", F.least("node", "class").alias("class")), "classes")
+    state = lambda table: table.agg(F.bit_xor(F.xxhash64("node", "class"))).first()[0]
+    before = state(now)
     while True:
         around = both.join(now, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "class")
         least = now.unionByName(around).groupBy("node").agg(F.min("class").alias("class"))
         above = now.select(F.col("node").alias("class"), F.col("class").alias("above"))
-        after = materialize(
+        now = materialize(
             least.join(above, "class", "left").select("node", F.coalesce("above", "class").alias("class")), "classes"
         )
-        moved = after.join(now.withColumnRenamed("class", "was"), "node").where(F.col("class") != F.col("was"))
-        if moved.isEmpty():
-            return after
-        now = after
+        after = state(now)
+        if after == before:
+            return now
+        before = after
 
 
 def similar_texts(prints: DataFrame) -> DataFrame | None:
     """``node`` and ``class`` of every text that is similar to another text; None if none is.
 
-    In each band, one text is the centre and all others are compared with it;
-    that many comparisons stay in proportion to the texts. What a centre does
-    not link may still be linked by others: bands that hold several classes
-    are searched again from another centre, until a search finds no new link.
+    In each band, a few texts are centres and all others are compared with
+    them, so comparisons stay in proportion to the texts however large a group
+    of copies is. Half of the first centres are those that meet the most texts
+    in all their bands, as an original does whose copies differ from each
+    other. All others are drawn, first the class, then the text; later
+    searches look only for links between classes.
     """
     bands = prints.where("content is not null").select(F.col("content").alias("node"), F.explode("bands").alias("band"))
-    centre = F.min("node").alias("centre")
-    crowded = bands.groupBy("band").agg(centre, F.max("node").alias("last")).where(F.col("centre") != F.col("last"))
-    shared = materialize(bands.join(crowded.select("band"), "band").distinct(), "bands")
+    crowded = bands.groupBy("band").agg(
+        F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("texts")
+    ).where("first != last").select("band", "texts")
+    met = F.sum("texts").over(Window.partitionBy("node")).alias("met")
+    shared = materialize(bands.join(crowded, "band").distinct().select("node", "band", met), "bands")
     texts = shared.select("node").distinct()
     # One document stands for all with the same runs.
     chosen = prints.select(F.col("content").alias("node"), "doc_id").join(texts, "node").groupBy("node").agg(
@@ -155,24 +164,30 @@ def similar_texts(prints: DataFrame) -> DataFrame | None:
     elements = materialize(elements, "elements").dropDuplicates(["node"])
 
     links = found = None
-    for search in count():
+    for search in range(SEARCHES):
         if found is None:
             member = shared.withColumn("class", F.col("node"))
         else:
             member = shared.join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        turn = F.struct(F.xxhash64("node", F.lit(search)), "node", "class")
+        draws = []
+        for n in range(search * CENTRES, (search + 1) * CENTRES):
+            luck = F.xxhash64("node", "band", F.lit(n))
+            turn = F.xxhash64("class", "band", F.lit(n)) if search or n % 2 else -F.col("met") * (1 + F.pmod(luck, F.lit(n + 1)) / 50)
+            draws.append(F.min(F.struct(turn.cast("double"), luck, "node", "class")))
         centres = member.groupBy("band").agg(
-            F.min(turn).alias("centre"), F.min("class").alias("least"), F.max("class").alias("greatest")
-        ).where("least != greatest").select("band", F.col("centre.node").alias("b"), F.col("centre.class").alias("class_b"))
+            F.array_distinct(F.transform(F.array(*draws), lambda x: F.struct(x["node"].alias("b"), x["class"].alias("class_b")))).alias("centres"),
+            F.min("class").alias("least"), F.max("class").alias("greatest"),
+        ).where("least != greatest").select("band", F.inline("centres"))
         pairs = member.join(centres, "band").where(F.col("class") != F.col("class_b")).select(
             F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
         compared = pairs.join(elements.select(F.col("node").alias("a"), F.col("elements").alias("of_a")), "a").join(
             elements.select(F.col("node").alias("b"), F.col("elements").alias("of_b")), "b")
         new = materialize(compared.where(_similar("of_a", "of_b")).select("a", "b"), "links")
         if new.isEmpty():
-            return found
+            break
         links = new if links is None else links.unionByName(new)
         found = classes(links)
+    return found
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
