@@ -22,7 +22,7 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 # Texts of a band that all others in it are compared with in one search.
 CENTRES = 8
-SEARCHES = 3
+SEARCHES = 2
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _BYTE[[9, 10, 11, 12, 13, 32]] = 0
