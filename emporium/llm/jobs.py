@@ -79,7 +79,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's address judged by the rules of this module."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rows = [F.struct(*[F.lit(x).alias(name) for name, x in zip(("host", "path", "verdict"), rule)]) for rule in URL_RULES]
+    rules = spark.range(1).select(F.inline(F.array(*rows)))
     return url_rules.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
