@@ -101,14 +101,17 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, symbols
     of their id. Rows without text or language teach nothing.
     """
     known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = known.groupBy(F.col("lang").alias("of_lang")).agg(F.count("*").alias("docs"))
-    lottery = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    sample = known.join(sizes, F.col("lang") == F.col("of_lang")).where(lottery * F.col("docs") < sample_docs)
+    # One row per language, of which the model holds far more.
+    sizes = known.groupBy("lang").count().collect()
+    if not sizes:
+        raise ValueError("no labelled document to learn a language from")
+    share = F.element_at(F.create_map(*[F.lit(x) for lang, docs in sizes for x in (lang, sample_docs / docs)]), F.col("lang"))
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) < share)
     grams = sample.select("text", "lang").mapInArrow(_count_grams(ORDER), "lang string, gram bigint, n bigint")
     # Bounded by the sample, not by the corpus.
     counted = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     if not counted.num_rows:
-        raise ValueError("no labelled document to learn a language from")
+        raise ValueError("the labelled documents have no text to learn from")
 
     langs = np.array(counted["lang"].to_pylist())
     gram = counted["gram"].to_numpy().astype(np.int64)
