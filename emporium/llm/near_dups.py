@@ -21,7 +21,7 @@ SIMILARITY = 0.8
 # probability of 0.9999, with 0.9 all but surely.
 BANDS, BAND_ROWS = 24, 5
 # Texts of a band that all others in it are compared with in one search.
-CENTRES = 8
+CENTRES = 3
 SEARCHES = 2
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
