@@ -33,12 +33,24 @@ WIRE_COUNTRY = "Country"
 
 # JSON whitespace before the opening brace of an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+# Follows the message in a list, to show where the message ends.
+_END = "end"
 
 
 def parse_message(value: Column | str) -> Column:
-    """The message text as a VARIANT; null when it is not valid JSON."""
+    """The message text and an end mark as a VARIANT list; null when that is not valid JSON.
+
+    The parser stops after one value and ignores what follows it. Inside a
+    list, text after the message is an error or moves the end mark.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(v)
+    return F.try_parse_json(F.concat(F.lit("["), v, F.lit(f',"{_END}"]')))
+
+
+def whole_message(listed: Column) -> Column:
+    """The message out of :func:`parse_message`; null when other text followed it."""
+    alone = (F.try_variant_get(listed, "$[1]", "string") == F.lit(_END)) & F.try_variant_get(listed, "$[2]", "string").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_object(value: Column | str, msg: Column) -> Column:
@@ -61,14 +73,22 @@ def _json_type(msg: Column, path: str) -> Column:
 
 
 def text_field(msg: Column, *names: str) -> Column:
-    """A field as text: strings unchanged, numbers as their digits, null when absent or null."""
-    return _get(msg, _path(*names), "string")
+    """A field as text when it is a JSON string; null when absent, null or of another type."""
+    path = _path(*names)
+    return F.when(_json_type(msg, path) == F.lit("STRING"), _get(msg, path, "string"))
+
+
+def id_field(msg: Column, *names: str) -> Column:
+    """A field as text when it is a JSON string or number; a number becomes its decimal digits."""
+    digits = F.regexp_replace(number_field(msg, *names, type_="decimal(38,10)").cast("string"), r"\.?0+$", "")
+    whole = integer_field(msg, *names, type_="bigint").cast("string")
+    return F.coalesce(text_field(msg, *names), whole, digits)
 
 
-def integer_field(msg: Column, *names: str) -> Column:
-    """A field as INT when it is a JSON integer in range; text, decimals and others give null."""
+def integer_field(msg: Column, *names: str, type_: str = "int") -> Column:
+    """A field as an integer ``type_`` when it is a JSON integer in range; text, decimals and others give null."""
     path = _path(*names)
-    return F.when(_json_type(msg, path) == F.lit("BIGINT"), _get(msg, path, "int"))
+    return F.when(_json_type(msg, path) == F.lit("BIGINT"), _get(msg, path, type_))
 
 
 def number_field(msg: Column, *names: str, type_: str = "decimal(18,4)") -> Column:
@@ -87,7 +107,7 @@ def message_columns(msg: Column) -> dict[str, Column]:
     """Silver columns read from a parsed message, before amount and date."""
     return {
         "event_ts": event_ts(msg),
-        "user_id": text_field(msg, WIRE_USER),
+        "user_id": id_field(msg, WIRE_USER),
         "event_type": text_field(msg, WIRE_EVENT_TYPE),
         "item_id": text_field(msg, WIRE_ITEM),
         "invoice": text_field(msg, WIRE_RAW, WIRE_INVOICE),

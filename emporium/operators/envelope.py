@@ -73,7 +73,8 @@ def parse_envelope(bronze: DataFrame, with_country: bool = False) -> DataFrame:
     # into every later predicate on a parsed field (the Silver filters) and
     # push those predicates below the scan's repartition, parsing each
     # message once per predicate in fewer tasks.
-    parsed = bronze.select("*", F.inline(F.array(F.struct(M.parse_message("value").alias("_msg")))))
+    listed = bronze.select("*", F.inline(F.array(F.struct(M.parse_message("value").alias("_listed")))))
+    parsed = listed.select("*", F.inline(F.array(F.struct(M.whole_message(F.col("_listed")).alias("_msg"))))).drop("_listed")
     m = F.col("_msg")
     cols: dict[str, Column] = {"parse_ok": M.is_object("value", m)}
     cols.update(M.message_columns(m))

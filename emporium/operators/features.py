@@ -42,10 +42,14 @@ def time_cutoff(events: DataFrame, fraction: float = HISTORY_FRACTION) -> DataFr
     return bounds.withColumn("cutoff_ts", F.timestamp_micros(F.unix_micros("min_ts") + span))
 
 
-def cutoff_instant(cutoff: DataFrame) -> dt.datetime | None:
-    """The single ``cutoff_ts`` of a :func:`time_cutoff` frame (runs that one-row aggregate)."""
-    row = cutoff.select("cutoff_ts").first()
-    return row["cutoff_ts"] if row else None
+def cutoff_instant(cutoff: DataFrame) -> Column:
+    """The single ``cutoff_ts`` of a :func:`time_cutoff` frame as a literal (runs that one-row aggregate).
+
+    It travels as microseconds: a Python datetime is local time, which is
+    ambiguous in the hour that daylight saving repeats.
+    """
+    row = cutoff.select(F.unix_micros("cutoff_ts").alias("micros")).first()
+    return F.timestamp_micros(F.lit(row["micros"] if row else None).cast("long"))
 
 
 def attach_cutoff(events: DataFrame, cutoff: DataFrame | dt.datetime | Column | None) -> DataFrame:

@@ -132,7 +132,7 @@ def write_diagnostics(spark: SparkSession, predictions: DataFrame, fitted: dict,
     outputs = {
         "importance": importance.rank_importance(importance.importance_table(spark, fitted)),
         "residuals": resid,
-        "actual_vs_predicted": diagnostics.actual_vs_predicted(predictions, by="Model"),
+        "actual_vs_predicted": predictions.select("Model", "target_revenue", "prediction"),
         "identity_line": diagnostics.identity_line(predictions, by="Model"),
         "residual_histogram": diagnostics.residual_histogram(resid, by="Model"),
         "residual_density": diagnostics.residual_density(resid, by="Model"),

@@ -107,12 +107,11 @@ def replay_by_arrival(messages: DataFrame, target: str, slices: int = 4, fmt: st
     """
     bounds = arrival_slices(messages, slices, column)
     edges = [None, *bounds, None]
-    micros = F.unix_micros(column)
     for lo, hi in zip(edges[:-1], edges[1:]):
         part = messages
         if lo is not None:
-            part = part.where(micros >= F.lit(lo))
+            part = part.where(F.col(column) >= F.timestamp_micros(F.lit(lo)))
         if hi is not None:
-            part = part.where(micros < F.lit(hi))
+            part = part.where(F.col(column) < F.timestamp_micros(F.lit(hi)))
         publish_messages(spread(part), target, fmt=fmt)
         yield lo, hi

@@ -31,12 +31,8 @@ def spread(df: DataFrame) -> DataFrame:
     a table stored as a few unsplittable row groups is round-robined over
     all cores so that per-row work (JSON parsing) runs in parallel.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    partitions = df.rdd.getNumPartitions()
     return df if partitions >= cores else df.repartition(cores)
 
 
@@ -54,7 +50,7 @@ def read_retail_lines(
     never inferred: Parquet columns are cast to it, CSV is read with it.
     """
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path)
+        return spark.read.schema(schema).options(header=True, escape='"', multiLine=True).csv(path)
     df = spark.read.format(fmt).load(path)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 

@@ -6,28 +6,47 @@ merges them in: a row is inserted only when no equal row (all columns,
 nulls equal to nulls) is already stored, so running a backfill again, or
 over an overlapping set of records, inserts nothing.
 
-Only the ``event_date`` partitions that receive rows are rewritten, each
-replaced as a whole by Spark's dynamic partition overwrite from a staged
-copy; other partitions are not touched.
+Merged rows are kept beside the table, in ``<path>-backfill``, and readers take
+both. No file of the table itself changes, so a stream that still writes it,
+and whose log lists its files, is not disturbed. Each merge is written under
+a hidden name and appears by one rename: readers see all of it or nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.schemas import SILVER_COLUMNS
+from emporium.operators.frames import union_all
+from emporium.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from emporium.sources import layers
-from emporium.workspace import materialize, run_folder
+from emporium.workspace import materialize
+
+
+def _backfill_folder(spark: SparkSession, path: str):
+    """The folder of published merges, as a Hadoop path with its file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}-backfill")
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def create_silver(silver: DataFrame, path: str) -> None:
-    """Write an initial Silver table, partitioned by event date."""
+    """Write an initial Silver table, partitioned by event date. A table with merged rows is not replaced."""
+    folder, store = _backfill_folder(silver.sparkSession, path)
+    if store.exists(folder):
+        raise FileExistsError(f"{path} has merged rows; write the new table to another path")
     layers.write_silver(silver, path)
 
 
 def read_silver_table(spark: SparkSession, path: str) -> DataFrame:
-    return layers.read_silver(spark, path)
+    """Silver with all rows merged into it so far."""
+    table = layers.read_silver(spark, path)
+    folder, store = _backfill_folder(spark, path)
+    if not store.exists(folder):
+        return table
+    merges = [str(m.getPath()) for m in store.listStatus(folder) if not m.getPath().getName().startswith("_")]
+    return union_all([table, *[layers.read_silver(spark, merge) for merge in merges]])
 
 
 def new_rows(candidates: DataFrame, existing: DataFrame, keys: list[str] = SILVER_COLUMNS) -> DataFrame:
@@ -44,24 +63,24 @@ def new_rows(candidates: DataFrame, existing: DataFrame, keys: list[str] = SILVE
 
 
 def merge_into_silver(spark: SparkSession, candidates: DataFrame, path: str) -> int:
-    """Insert the candidate rows that Silver lacks; return how many were inserted."""
-    existing = read_silver_table(spark, path)
+    """Insert the candidate rows that Silver lacks; return how many were inserted.
+
+    Merges into one table run one at a time.
+    """
     staged = materialize(candidates.select(*SILVER_COLUMNS).dropDuplicates(), "backfill-candidates")
-    staged_new = run_folder(spark, "backfill-new")
-    layers.write_silver(new_rows(staged, existing), staged_new)
-    inserted = read_silver_table(spark, staged_new)
-    count = inserted.count()
-    if count == 0:
-        return 0
-    touched = [row[0] for row in inserted.select("event_date").distinct().collect()]
-    rewrite = existing.where(F.col("event_date").isin(touched)).select(*SILVER_COLUMNS).unionByName(inserted)
-    staged_rewrite = run_folder(spark, "backfill-rewrite")
-    layers.write_silver(rewrite, staged_rewrite)
-    replacement = read_silver_table(spark, staged_rewrite)
-    (
-        replacement.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
+    folder, store = _backfill_folder(spark, path)
+    name = uuid.uuid4().hex
+    hidden = f"{folder}/_{name}"
+    layers.write_silver(new_rows(staged, read_silver_table(spark, path)), hidden)
+    count = spark.read.schema(SILVER_SCHEMA).parquet(hidden).count()
+    if count:
+        publish(spark, hidden, f"{folder}/{name}")
     return count
+
+
+def publish(spark: SparkSession, hidden: str, shown: str) -> None:
+    """Make a written merge visible to readers."""
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    source = make(hidden)
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, make(shown)):
+        raise OSError(f"cannot publish {hidden}")

@@ -94,6 +94,26 @@ def test_backfill_merge_is_exact_and_idempotent(spark):
     assert again.count() == batch.count() and again.exceptAll(batch).count() == 0
 
 
+def test_backfill_completes_a_streamed_table(spark, medallion, monkeypatch):
+    path, messages = medallion.table("silver"), tables.read_messages(spark, data_dir(SCALE))
+    batch = envelope.silver_events(messages)
+    before = backfill.read_silver_table(spark, path).count()
+
+    def fail(*_):
+        raise OSError("made-up failure before publishing")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(backfill, "publish", fail)
+        with pytest.raises(OSError):
+            backfill.merge_into_silver(spark, batch, path)
+    assert backfill.read_silver_table(spark, path).count() == before
+    assert backfill.merge_into_silver(spark, batch, path) == batch.count() - before
+    assert backfill.merge_into_silver(spark, batch, path) == 0
+    whole = backfill.read_silver_table(spark, path)
+    assert whole.exceptAll(batch).count() == 0 and batch.exceptAll(whole).count() == 0
+    assert read_layer_table(spark, medallion, "silver").count() == before
+
+
 def test_silver_stream_bounds_on_odd_tables(spark):
     folder = data_dir("odd")
     silver = streams.silver_stream(spark, folder)
