@@ -73,11 +73,6 @@ def utc_hour_of_day(ts: Column | str) -> Column:
     return (F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY)) / MICROS_PER_HOUR).cast("int")
 
 
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole calendar days from ``earlier`` to ``later`` (dates)."""
-    return F.datediff(later, earlier).cast("long")
-
-
 def utc_instant(wall_clock: Column | str) -> Column:
     """Read a zone-free timestamp (or date) as a UTC wall-clock time; returns the instant."""
     local = F.convert_timezone(F.lit("UTC"), F.current_timezone(), _col(wall_clock).cast("timestamp_ntz"))

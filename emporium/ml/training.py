@@ -139,11 +139,6 @@ def error_metrics(predictions: DataFrame, by: list[str], label: str = LABEL_COLU
     )
 
 
-def rescale_errors(results: DataFrame, factor: float = ERROR_SCALE) -> DataFrame:
-    """Add ``Real_RMSE`` and ``Real_MAE``: RMSE and MAE times ``factor``."""
-    return results.withColumns({"Real_RMSE": F.col("RMSE") * factor, "Real_MAE": F.col("MAE") * factor})
-
-
 def scored(name: str, predictions: DataFrame, keep: list[str] | None = None) -> DataFrame:
     cols = keep or ["user_id", LABEL_COLUMN, "prediction"]
     return predictions.select(F.lit(name).alias("Model"), *cols)

@@ -9,28 +9,6 @@ from emporium.functions.timecols import utc_date, utc_instant
 from emporium.schemas import AMOUNT_TYPE, PRICE_TYPE, SILVER_COLUMNS
 
 
-def retail_events(lines: DataFrame) -> DataFrame:
-    """Each retail line as a purchase event of its customer, in Silver layout.
-
-    Lines without a customer are dropped and identical lines count once,
-    as they would after a trip through messages and the Silver rules.
-    """
-    events = lines.where(F.col("customer_id").isNotNull()).select(
-        F.col("invoice_ts").alias("event_ts"),
-        F.col("customer_id").alias("user_id"),
-        F.lit("purchase").alias("event_type"),
-        F.col("stock_code").alias("item_id"),
-        "invoice",
-        "stock_code",
-        "description",
-        "quantity",
-        F.col("price").cast(PRICE_TYPE).alias("price"),
-        (F.col("quantity") * F.col("price").cast(PRICE_TYPE)).cast(AMOUNT_TYPE).alias("amount"),
-        utc_date("invoice_ts").alias("event_date"),
-    )
-    return events.dropDuplicates()
-
-
 def order_events(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """Each order line as one purchase event of the order's customer.
 
