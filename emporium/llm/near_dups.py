@@ -21,8 +21,10 @@ SIMILARITY = 0.8
 # probability of 0.9999, with 0.9 all but surely.
 BANDS, BAND_ROWS = 24, 5
 # Texts of a band that all others in it are compared with in one search.
-CENTRES = 3
+CENTRES = 8
 SEARCHES = 2
+# How far chance may raise a text's rank among the possible centres.
+CHANCE = 0.3
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _BYTE[[9, 10, 11, 12, 13, 32]] = 0
@@ -143,10 +145,11 @@ def similar_texts(prints: DataFrame) -> DataFrame | None:
 
     In each band, a few texts are centres and all others are compared with
     them, so comparisons stay in proportion to the texts however large a group
-    of copies is. Half of the first centres are those that meet the most texts
-    in all their bands, as an original does whose copies differ from each
-    other. All others are drawn, first the class, then the text; later
-    searches look only for links between classes.
+    of copies is. Centres are texts that meet many others in all their bands,
+    as an original does whose copies differ from each other. Chance varies
+    their order, but alike in all bands of a text, so the bands of one group
+    agree on few centres and seldom repeat a comparison. The second search
+    looks only for links between classes.
     """
     bands = prints.where("content is not null").select(F.col("content").alias("node"), F.explode("bands").alias("band"))
     crowded = bands.groupBy("band").agg(
@@ -171,9 +174,9 @@ def similar_texts(prints: DataFrame) -> DataFrame | None:
             member = shared.join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
         draws = []
         for n in range(search * CENTRES, (search + 1) * CENTRES):
-            luck = F.xxhash64("node", "band", F.lit(n))
-            turn = F.xxhash64("class", "band", F.lit(n)) if search or n % 2 else -F.col("met") * (1 + F.pmod(luck, F.lit(n + 1)) / 50)
-            draws.append(F.min(F.struct(turn.cast("double"), luck, "node", "class")))
+            luck = F.xxhash64("node", F.lit(n))
+            rank = F.col("met") * (1 + F.pmod(luck, F.lit(1000)) / 1000 * (CHANCE if n else 0))
+            draws.append(F.min(F.struct(-rank, luck, "node", "class")))
         centres = member.groupBy("band").agg(
             F.array_distinct(F.transform(F.array(*draws), lambda x: F.struct(x["node"].alias("b"), x["class"].alias("class_b")))).alias("centres"),
             F.min("class").alias("least"), F.max("class").alias("greatest"),
