@@ -119,25 +119,35 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
 def classes(links: DataFrame) -> DataFrame:
     """``node`` and ``class``, the least node that can be reached over ``links`` (``a``, ``b``), stored.
 
-    Every node takes the least class around it, then the class of that class,
-    until nothing changes. Chains so shorten by half in each step.
+    Every node points to the least node around it, and pointers are followed
+    to their ends. Each tree then shrinks to its end, and only links between
+    different ends go into the next round, so a large class is soon done.
     """
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    start = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("class"))
-    now = materialize(start.select("node", F.least("node", "class").alias("class")), "classes")
-    state = lambda table: table.agg(F.bit_xor(F.xxhash64("node", "class"))).first()[0]
-    before = state(now)
+    found = None
     while True:
-        around = both.join(now, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "class")
-        least = now.unionByName(around).groupBy("node").agg(F.min("class").alias("class"))
-        above = now.select(F.col("node").alias("class"), F.col("class").alias("above"))
-        now = materialize(
-            least.join(above, "class", "left").select("node", F.coalesce("above", "class").alias("class")), "classes"
-        )
-        after = state(now)
-        if after == before:
-            return now
-        before = after
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("class"))
+        ends = materialize(least.select("node", F.least("node", "class").alias("class")), "classes")
+        moved = True
+        while moved:
+            step = materialize(ends.join(_above(ends), "class").select(
+                "node", F.col("above").alias("class"), (F.col("above") != F.col("class")).alias("moved")), "classes")
+            moved = not step.where("moved").isEmpty()
+            ends = step.select("node", "class")
+        if found is None:
+            found = ends
+        else:
+            found = materialize(found.join(_above(ends), "class", "left").select(
+                "node", F.coalesce("above", "class").alias("class")), "classes")
+        of_a, of_b = (ends.select(F.col("node").alias(x), F.col("class").alias(f"end_{x}")) for x in "ab")
+        left = links.join(of_a, "a").join(of_b, "b").where("end_a != end_b")
+        links = materialize(left.select(F.col("end_a").alias("a"), F.col("end_b").alias("b")).distinct(), "links")
+        if links.isEmpty():
+            return found
+
+
+def _above(ends: DataFrame) -> DataFrame:
+    return ends.select(F.col("node").alias("class"), F.col("class").alias("above"))
 
 
 def similar_texts(prints: DataFrame) -> DataFrame | None:
