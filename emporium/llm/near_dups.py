@@ -25,6 +25,10 @@ CENTRES = 8
 SEARCHES = 2
 # How far chance may raise a text's rank among the possible centres.
 CHANCE = 0.3
+# Similar texts share this part of their added sizes, at least.
+SHARED = SIMILARITY / (1 + SIMILARITY)
+# Places of the table that says how common an element is; elements may share one.
+COUNTERS = 1 << 21
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _BYTE[[9, 10, 11, 12, 13, 32]] = 0
@@ -150,6 +154,73 @@ def _above(ends: DataFrame) -> DataFrame:
     return ends.select(F.col("node").alias("class"), F.col("class").alias("above"))
 
 
+def _count_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for own in batch.column("elements"):
+            np.add.at(counts, np.frombuffer(own.as_py(), np.uint32) % COUNTERS, 1)
+    at = np.flatnonzero(counts)
+    yield pa.record_batch([pa.array(at), pa.array(counts[at])], ["at", "n"])
+
+
+def rare_elements(elements: bytes, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest elements of a text and their places in its order from rare to common.
+
+    Of two similar texts, each has their first common element among these.
+    Elements that no other text has are left out, but keep their places.
+    """
+    own = np.frombuffer(elements, np.uint32)
+    n = counts[own % COUNTERS]
+    first = np.lexsort((own, n))[:int(len(own) * (1 - SIMILARITY) + 1e-6) + 1]
+    place = np.flatnonzero(n[first] > 1)
+    return own[first[place]], place
+
+
+def possible_links(texts: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of ``texts`` (``node``, ``class``, ``elements``) of different classes that may be similar.
+
+    Elements are put in one order for all texts, from rare to common. What two
+    texts share cannot begin before their first common element, so its places
+    and the sizes bound their similarity. No pair that reaches the limit is left out.
+    """
+    totals = texts.select("elements").mapInArrow(_count_elements, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n"))
+    # At most one row per counter.
+    common = totals.where("n > 1").toArrow()
+    counts = np.ones(COUNTERS, np.int32)
+    counts[common["at"].to_numpy()] = np.minimum(common["n"].to_numpy(), np.iinfo(np.int32).max)
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [rare_elements(own.as_py(), shared.value) for own in batch.column("elements")]
+            if not found:
+                continue
+            row = pa.array(np.repeat(np.arange(len(found)), [len(place) for _, place in found]))
+            sizes = pa.compute.binary_length(batch.column("elements")).cast(pa.int64())
+            yield pa.record_batch([
+                pa.array(np.concatenate([element for element, _ in found]).astype(np.int64)),
+                pa.array(np.concatenate([place for _, place in found]).astype(np.int64)),
+                pa.compute.divide(sizes, 4).take(row), batch.column("node").take(row), batch.column("class").take(row),
+            ], ["element", "place", "size", "node", "class"])
+
+    rare = materialize(texts.select("node", "class", "elements").mapInArrow(
+        rarest, "element bigint, place bigint, size bigint, node binary, class binary"), "rare")
+    larger = rare.select("element", *[F.col(c).alias(f"{c}_b") for c in ("place", "size", "node", "class")])
+    # The smaller text of a pair has the common element even earlier.
+    smaller = rare.where(F.col("size") - F.col("place") >= 2 * SHARED * F.col("size") - 1e-6)
+    left = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+    may = (F.col("size") <= F.col("size_b")) & (left >= SHARED * (F.col("size") + F.col("size_b")) - 1e-6)
+    return smaller.join(larger, "element").where((F.col("class") != F.col("class_b")) & may).select(
+        F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+
+
+def _similar_pairs(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose ``elements`` are similar, stored."""
+    compared = pairs.join(elements.select(F.col("node").alias("a"), F.col("elements").alias("of_a")), "a").join(
+        elements.select(F.col("node").alias("b"), F.col("elements").alias("of_b")), "b")
+    return materialize(compared.where(_similar("of_a", "of_b")).select("a", "b"), "links")
+
+
 def similar_texts(prints: DataFrame) -> DataFrame | None:
     """``node`` and ``class`` of every text that is similar to another text; None if none is.
 
@@ -158,8 +229,9 @@ def similar_texts(prints: DataFrame) -> DataFrame | None:
     of copies is. Centres are texts that meet many others in all their bands,
     as an original does whose copies differ from each other. Chance varies
     their order, but alike in all bands of a text, so the bands of one group
-    agree on few centres and seldom repeat a comparison. The second search
-    looks only for links between classes.
+    agree on few centres and seldom repeat a comparison. Then all pairs of
+    different classes that may be similar are compared, so no link depends on
+    the choice of centres.
     """
     bands = prints.where("content is not null").select(F.col("content").alias("node"), F.explode("bands").alias("band"))
     crowded = bands.groupBy("band").agg(
@@ -193,14 +265,22 @@ def similar_texts(prints: DataFrame) -> DataFrame | None:
         ).where("least != greatest").select("band", F.inline("centres"))
         pairs = member.join(centres, "band").where(F.col("class") != F.col("class_b")).select(
             F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-        compared = pairs.join(elements.select(F.col("node").alias("a"), F.col("elements").alias("of_a")), "a").join(
-            elements.select(F.col("node").alias("b"), F.col("elements").alias("of_b")), "b")
-        new = materialize(compared.where(_similar("of_a", "of_b")).select("a", "b"), "links")
+        new = _similar_pairs(pairs, elements)
         if new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
         found = classes(links)
-    return found
+
+    member = shared.withColumn("class", F.col("node"))
+    if found is not None:
+        member = shared.join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    mixed = member.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("greatest")).where(
+        "least != greatest").select("band")
+    apart = materialize(member.join(mixed, "band").select("node", "class").distinct().join(elements, "node"), "apart")
+    new = _similar_pairs(possible_links(apart), apart)
+    if new.isEmpty():
+        return found
+    return classes(new if links is None else links.unionByName(new))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

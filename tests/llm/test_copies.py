@@ -109,6 +109,33 @@ def test_near_duplicates_of_odd_tables(table):
     assert sorted((r.doc_id or 0, r.class_id or 0, r.class_size) for r in got) == [(0, 0, 1), (1, 1, 2), (1, 1, 2)]
 
 
+PRINTS = "doc_id bigint, content binary, bands array<bigint>, elements binary"
+
+
+def test_links_beside_a_text_that_meets_many_others(table):
+    """Two similar texts share only a band in which a third, like neither, meets far more texts."""
+    hub, x, y = np.arange(100), np.arange(15, 115), np.arange(20, 120)
+    rows = [(0, b"hub", [1, *range(10, 30)], hub), (1, b"x", [1], x), (2, b"y", [1], y)]
+    rows += [(b, b"other%d" % b, [b], np.arange(1000 * b, 1000 * b + 50)) for b in range(10, 30)]
+    prints = table([(i, c, b, e.astype(np.uint32).tobytes()) for i, c, b, e in rows], PRINTS)
+    found = near_dups.similar_texts(prints).collect()
+    assert {bytes(r["node"]): bytes(r["class"]) for r in found} == {b"x": b"x", b"y": b"x"}
+
+
+def test_possible_links_leave_out_no_similar_pair(table):
+    rng = np.random.default_rng(2)
+    sets = []
+    for n in range(150):
+        own = rng.permutation(60)[:rng.integers(45, 61)]
+        sets.append(np.concatenate([own, 1000 * n + 100 + np.arange(rng.integers(0, 8))]).astype(np.uint32).tobytes())
+    names = [b"%03d" % n for n in range(len(sets))]
+    texts = table([(name, name, own) for name, own in zip(names, sets)], "node binary, class binary, elements binary")
+    got = {(bytes(r.a), bytes(r.b)) for r in near_dups.possible_links(texts).collect()}
+    want = {(a, b) for i, a in enumerate(names) for j, b in enumerate(names)
+            if i < j and near_dups.overlap(sets[i], sets[j]) >= 0.8}
+    assert want and want <= got
+
+
 def test_chains_are_one_class(spark):
     links = spark.createDataFrame([(f"{i:03d}", f"{i + 1:03d}") for i in range(40)] + [("x", "y")], "a string, b string")
     got = {r["node"]: r["class"] for r in near_dups.classes(links).collect()}
