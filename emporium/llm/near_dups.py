@@ -20,9 +20,8 @@ SIMILARITY = 0.8
 # 24 bands of 5: two texts with a similarity of 0.8 share a band with a
 # probability of 0.9999, with 0.9 all but surely.
 BANDS, BAND_ROWS = 24, 5
-# Texts of a band that all others in it are compared with in one search.
+# Texts of a band that all others in it are compared with at first.
 CENTRES = 8
-SEARCHES = 2
 # How far chance may raise a text's rank among the possible centres.
 CHANCE = 0.3
 # Similar texts share this part of their added sizes, at least.
@@ -248,28 +247,16 @@ def similar_texts(prints: DataFrame) -> DataFrame | None:
     ).select("node", "elements")
     elements = materialize(elements, "elements").dropDuplicates(["node"])
 
-    links = found = None
-    for search in range(SEARCHES):
-        if found is None:
-            member = shared.withColumn("class", F.col("node"))
-        else:
-            member = shared.join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        draws = []
-        for n in range(search * CENTRES, (search + 1) * CENTRES):
-            luck = F.xxhash64("node", F.lit(n))
-            rank = F.col("met") * (1 + F.pmod(luck, F.lit(1000)) / 1000 * (CHANCE if n else 0))
-            draws.append(F.min(F.struct(-rank, luck, "node", "class")))
-        centres = member.groupBy("band").agg(
-            F.array_distinct(F.transform(F.array(*draws), lambda x: F.struct(x["node"].alias("b"), x["class"].alias("class_b")))).alias("centres"),
-            F.min("class").alias("least"), F.max("class").alias("greatest"),
-        ).where("least != greatest").select("band", F.inline("centres"))
-        pairs = member.join(centres, "band").where(F.col("class") != F.col("class_b")).select(
-            F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-        new = _similar_pairs(pairs, elements)
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        found = classes(links)
+    draws = []
+    for n in range(CENTRES):
+        luck = F.xxhash64("node", F.lit(n))
+        rank = F.col("met") * (1 + F.pmod(luck, F.lit(1000)) / 1000 * (CHANCE if n else 0))
+        draws.append(F.min(F.struct(-rank, luck, "node")))
+    centres = shared.groupBy("band").agg(F.array_distinct(F.transform(F.array(*draws), lambda x: x["node"])).alias("centres"))
+    pairs = shared.join(centres.select("band", F.explode("centres").alias("b")), "band").where(F.col("node") != F.col("b")).select(
+        F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+    links = _similar_pairs(pairs, elements)
+    found = None if links.isEmpty() else classes(links)
 
     member = shared.withColumn("class", F.col("node"))
     if found is not None:
@@ -278,9 +265,7 @@ def similar_texts(prints: DataFrame) -> DataFrame | None:
         "least != greatest").select("band")
     apart = materialize(member.join(mixed, "band").select("node", "class").distinct().join(elements, "node"), "apart")
     new = _similar_pairs(possible_links(apart), apart)
-    if new.isEmpty():
-        return found
-    return classes(new if links is None else links.unionByName(new))
+    return found if new.isEmpty() else classes(links.unionByName(new))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

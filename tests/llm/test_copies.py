@@ -122,6 +122,13 @@ def test_links_beside_a_text_that_meets_many_others(table):
     assert {bytes(r["node"]): bytes(r["class"]) for r in found} == {b"x": b"x", b"y": b"x"}
 
 
+def test_many_pairs_in_one_band(table):
+    rows = [(n, b"%02d" % n, [1], np.arange(100) + 1000 * (n // 2) + n % 2) for n in range(80)]
+    prints = table([(i, c, b, e.astype(np.uint32).tobytes()) for i, c, b, e in rows], PRINTS)
+    found = near_dups.similar_texts(prints).collect()
+    assert {bytes(r["node"]): bytes(r["class"]) for r in found} == {b"%02d" % n: b"%02d" % (n // 2 * 2) for n in range(80)}
+
+
 def test_possible_links_leave_out_no_similar_pair(table):
     rng = np.random.default_rng(2)
     sets = []
