@@ -1,66 +1,139 @@
-"""Removing passages of three or more lines that an earlier document has."""
+"""Removing passages that an earlier document has, by lines and sentences."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW_LINES = 3
+# Sentences or lines that are compared together.
+WINDOW = 3
+# A repeated passage goes if it has so many words or fills three lines; short common sentences stay.
+LEAST_WORDS = 20
+BREAK = re.compile(r"""\n|[.!?]["')\]]*[ \t]+|[。！？]+""")
+
+
+def split_sentences(text: str) -> list[tuple[int, str]]:
+    """``text`` cut after sentences and lines: the number of the line, and the piece without its line break."""
+    pieces, line, begin = [], 0, 0
+    for found in BREAK.finditer(text):
+        end = found.end()
+        if found[0] == "\n":
+            pieces.append((line, text[begin:end - 1]))
+            line += 1
+        else:
+            pieces.append((line, text[begin:end]))
+        begin = end
+    return [*pieces, (line, text[begin:])]
+
+
+def windows(text: str) -> list[bytes]:
+    """A 128-bit digest of every run of three sentences; a shorter text is one run if it has words enough.
+
+    Blank pieces are passed over, so that they neither make a passage nor break one.
+    """
+    stripped = [piece.strip(" ") for _, piece in split_sentences(text)]
+    filled = [piece for piece in stripped if piece]
+    if len(filled) < WINDOW and sum(len(piece.split()) for piece in filled) < LEAST_WORDS:
+        return []
+    return [
+        hashlib.md5("\n".join(filled[i:i + WINDOW]).encode(), usedforsecurity=False).digest()
+        for i in range(max(1, len(filled) - WINDOW + 1))
+    ]
 
 
-def _line_windows() -> Column:
-    """An array with every run of three text lines in ``lines``: where its lines are, and a 128-bit digest.
+def cut_passages(text: str, repeats: list[tuple[int, int | None]]) -> tuple[str, list[int]]:
+    """``text`` without its repeated passages, and the numbers of the lines of which nothing is left.
 
-    Blank lines are passed over, so that they neither make a passage nor break one.
+    ``repeats`` lists the windows that stand in an earlier place, and that
+    place if it is in the same text.
     """
-    filled = F.filter(
-        F.transform("lines", lambda line, at: F.struct(at.alias("at"), F.trim(line).alias("line"))),
-        lambda x: x["line"] != "",
-    )
-    # Let the array be computed once, not anew for each window.
-    return F.flatten(F.transform(F.array(filled), lambda rows: F.transform(
-        F.when(F.size(rows) >= WINDOW_LINES, F.sequence(F.lit(1), F.size(rows) - WINDOW_LINES + 1)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.struct(
-            i.alias("place"),
-            F.transform(F.slice(rows, i, WINDOW_LINES), lambda x: x["at"]).alias("at"),
-            F.md5(F.concat_ws("\n", F.transform(F.slice(rows, i, WINDOW_LINES), lambda x: x["line"])).cast("binary")).alias("digest"),
-        ),
-    )))
+    pieces = split_sentences(text)
+    filled = [i for i, (_, piece) in enumerate(pieces) if piece.strip(" ")]
+    repeated, gone = set(), set()
+    for place, first in repeats:
+        window = range(place, min(place + WINDOW, len(filled)))
+        repeated.update(window)
+        gone.update(i for i in window if first is None or not first <= i < first + WINDOW)
+
+    cut: set[int] = set()
+    begin = 0
+    while begin < len(filled):
+        end = begin
+        while end in repeated:
+            end += 1
+        if end > begin:
+            words = sum(len(pieces[i][1].split()) for i in filled[begin:end])
+            lines = {pieces[i][0] for i in filled[begin:end]}
+            lines -= {pieces[filled[i]][0] for i in (begin - 1, end) if 0 <= i < len(filled)}  # in part only
+            if words >= LEAST_WORDS or len(lines) >= WINDOW:
+                cut.update(filled[i] for i in range(begin, end) if i in gone)
+        begin = end + 1
+
+    left: dict[int, str] = {}
+    touched, stays = set(), set()
+    for i, (line, piece) in enumerate(pieces):
+        if i in cut:
+            touched.add(line)
+        else:
+            left[line] = left.get(line, "") + piece
+            if piece.strip(" "):
+                stays.add(line)
+    removed = sorted(touched - stays)
+    return "\n".join(rest for line, rest in left.items() if line in stays or line not in touched), removed
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [windows(text.as_py() or "") for text in batch.column("text")]
+        yield pa.record_batch([
+            batch.column("doc_id").take(pa.array([i for i, own in enumerate(found) for _ in own], pa.int64())),
+            pa.array([place for own in found for place in range(len(own))], pa.int32()),
+            pa.array([digest for own in found for digest in own], pa.binary()),
+        ], ["doc_id", "place", "digest"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) without passages that stand in an earlier place.
 
-    All overlapping windows of three lines are hashed. The first place of a
-    window, by id and line, stays; the lines of every later place are removed,
-    and what overlapping windows cover goes once. Lines that also belong to
-    the first place, as in a line repeated over and over, stay.
+    Texts are cut after lines and sentences, and all overlapping windows of
+    three such pieces are hashed. The first place of a window, by id and
+    place, stays. What later places cover is merged, and goes if it has 20
+    words or fills three lines. Pieces that also belong to the first place, as
+    in a line repeated over and over, stay. A text of one or two pieces is
+    compared as a whole.
 
     Returns for every row ``doc_id``, ``text`` (what is left), ``n_lines`` (before)
-    and ``removed``, the sorted numbers of the removed lines, from 0. White
-    space around lines doesn't matter. A null text stays null and has no
+    and ``removed``, the sorted numbers of the lines removed whole, from 0. White
+    space around pieces doesn't matter. A null text stays null and has no
     lines. Rows that share an id are one document and don't repeat each other.
     """
-    lines = docs.select("doc_id", "text", F.split("text", "\n").alias("lines"))
-    windows = lines.select("doc_id", F.inline(_line_windows()))
-    first = windows.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "place", "at")).alias("first"), F.count("*").alias("places")
+    rows = docs.select("doc_id", "text")
+    doc_id = rows.schema["doc_id"].dataType.simpleString()
+    places = rows.mapInArrow(_windows, f"doc_id {doc_id}, place int, digest binary")
+    first = places.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("places")
     ).where("places > 1")
-    later = windows.join(first, "digest").where(
-        ~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("place") > F.col("first.place"))
-    )
     own = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-    covered = F.when(own, F.array_except("at", "first.at")).otherwise(F.col("at"))
-    removed = later.select(F.col("doc_id").alias("of_doc"), F.explode(covered).alias("line")).groupBy("of_doc").agg(
-        F.sort_array(F.collect_set("line")).alias("removed")
-    )
-    none = F.array().cast("array<int>")
-    joined = lines.join(removed, lines["doc_id"].eqNullSafe(removed["of_doc"]), "left")
-    joined = joined.withColumn("removed", F.coalesce("removed", none))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size("lines"))
-    kept = F.array_except(F.when(n_lines > 0, F.sequence(F.lit(0), n_lines - 1)).otherwise(none), F.col("removed"))
-    left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
-    return joined.select(
-        "doc_id", F.when(F.size("removed") == 0, F.col("text")).otherwise(left).alias("text"),
-        n_lines.alias("n_lines"), "removed",
-    )
+    later = places.join(first, "digest").where(~own | (F.col("place") > F.col("first.place")))
+    repeats = later.groupBy(F.col("doc_id").alias("of_doc")).agg(
+        F.collect_set(F.struct("place", F.when(own, F.col("first.place")).alias("first"))).alias("repeats"))
+
+    @F.arrow_udf("text string, removed array<int>")
+    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        found = [
+            (text, []) if text is None or not places else cut_passages(text, [(x["place"], x["first"]) for x in places])
+            for text, places in zip(texts.to_pylist(), repeats.to_pylist())
+        ]
+        return pa.StructArray.from_arrays(
+            [pa.array([text for text, _ in found], pa.string()), pa.array([lines for _, lines in found], pa.list_(pa.int32()))],
+            ["text", "removed"])
+
+    joined = rows.join(repeats, rows["doc_id"].eqNullSafe(repeats["of_doc"]), "left")
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
+    return joined.select("doc_id", n_lines.alias("n_lines"), cut("text", "repeats").alias("left")).select(
+        "doc_id", "left.text", "n_lines", "left.removed")

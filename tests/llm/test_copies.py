@@ -176,3 +176,19 @@ def test_repeated_lines(table):
     assert next(r for r in got if r.doc_id == 102).removed == [1, 3, 4]
     assert next(r for r in got if r.doc_id == 200).n_lines == 0
     assert line_dups.remove_repeated_lines(table([], DOCS)).count() == 0
+
+
+def test_repeated_sentences_within_lines(table):
+    passage = "The river rose in the night. By noon it had reached the lower mill and the road. Nobody crossed before the next week."
+    short = "Yes. No. See below."
+    docs = {
+        1: f"First of all. {passage} {short} So much for that.",
+        2: f"Another start. {passage} Another end.\nlast line",
+        3: f"A third one. {short} It stays.",
+        4: passage.replace(". ", ", "),
+        5: passage.replace(". ", ", "),
+    }
+    got = {r.doc_id: r for r in line_dups.remove_repeated_lines(table([(d, t, "", 0) for d, t in docs.items()], DOCS)).collect()}
+    assert [got[d].text for d in (1, 3, 4)] == [docs[d] for d in (1, 3, 4)]
+    assert (got[2].text, got[2].n_lines, got[2].removed) == ("Another start. Another end.\nlast line", 2, [])
+    assert (got[5].text, got[5].removed) == ("", [0])
