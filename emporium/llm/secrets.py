@@ -29,15 +29,38 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9]+"), 3.7),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
-# Random-looking strings that are no secrets: UUIDs, words joined by signs,
-# the alphabet and digits in order, and examples from manuals.
+# The same for strings that change between small letters, capitals and digits as often
+# as random ones; words and paths with a number don't.
+SCRAMBLED = (
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.3),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.6),
+)
+KIND_CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])|[0-9](?=[A-Za-z])")
+# Part of the neighbours that differ in kind: in strings of one case, and of both.
+CHANGES = (0.2, 0.42)
+# Words joined by signs, each with a digit at its end at most.
+WORDS = re.compile(r"[A-Za-z]+|(?:[A-Za-z]*[0-9]?[+/_=-])+[A-Za-z]*[0-9]?")
+# Random-looking strings that are no secrets: UUIDs, the alphabet and digits
+# in order, and examples from manuals.
 ALLOWED = re.compile(
-    r"[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}|[A-Za-z+/_=-]+|.*(?:EXAMPLE|example)"
+    r"[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}|.*(?:EXAMPLE|example)"
     r"|.*(?:abcdefghij|ABCDEFGHIJ|0123456789abcdef).*",
 )
 _PART = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
 
+def least_entropy(text: str) -> float | None:
+    """Bits per character from which a window of ``text`` looks random; None if nothing in it can be a key."""
+    least = next(bits for chars, bits in CLASSES if chars.fullmatch(text))
+    if least is None or ALLOWED.fullmatch(text):
+        return None
+    changes = len(KIND_CHANGE.findall(text)) / (len(text) - 1)
+    for (chars, bits), often in zip(SCRAMBLED, CHANGES):
+        if changes >= often and chars.fullmatch(text):
+            return min(least, bits)
+    return None if WORDS.fullmatch(text) else least
+
+
 def random_runs(text: str, least: float, window: int = WINDOW) -> Iterator[tuple[int, int]]:
     """Spans of ``text`` whose windows have an entropy of ``least`` bits per character.
 
@@ -75,8 +98,8 @@ def find_secrets(text: str) -> list[tuple[int, int, int, str]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        least = next(bits for chars, bits in CLASSES if chars.fullmatch(m[0]))
-        if least is None or ALLOWED.fullmatch(m[0]):
+        least = least_entropy(m[0])
+        if least is None:
             continue
         for start, end in random_runs(m[0], least):
             start, end = start + m.start(), end + m.start()
