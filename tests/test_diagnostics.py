@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_paths import data_dir
 from emporium.ml.training import error_metrics
 from emporium.operators import diagnostics
 from emporium.plans import tracking

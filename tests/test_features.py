@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_paths import data_dir
 from emporium.operators import features
 from emporium.plans import features as feature_plans
 from emporium.schemas import SILVER_SCHEMA

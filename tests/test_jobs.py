@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_paths import data_dir
 from emporium.plans import features as feature_plans
 from emporium.plans import models, profiling, reports
 from emporium.schemas import MODEL_NAMES

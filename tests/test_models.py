@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_paths import data_dir
 from emporium.ml import importance, training
 from emporium.plans import features as feature_plans
 from emporium.schemas import FEATURE_COLUMNS, MODEL_NAMES

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_dir
+from data_paths import data_dir
 from emporium.plans import features, ingest, profiling, streams, tracking
 
 CASES = [

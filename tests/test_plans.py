@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from data_paths import data_dir
 from emporium.operators import envelope, features
 from emporium.plans import ingest, profiling, tracking
 from emporium.sources import tables

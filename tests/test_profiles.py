@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_paths import data_dir
 from emporium.operators import envelope, profiles
 from emporium.sources import tables
 

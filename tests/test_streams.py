@@ -4,7 +4,7 @@ bounds, restarts add nothing, and the Silver backfill is insert-only."""
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_paths import data_dir
 from emporium.operators import arrivals, envelope, profiles
 from emporium.plans import streams
 from emporium.schemas import SILVER_COLUMNS
