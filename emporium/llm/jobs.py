@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (
-    archives, contamination, exact_dups, language, line_dups, mixing, near_dups, secrets, sharding, url_rules,
+    archives, contamination, exact_dups, language, line_dups, mixing, near_dups, secrets, sharding, simhash,
+    url_rules,
 )
 from emporium.sources.tables import read_table
 
@@ -104,3 +105,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.payload_sizes(archives.archive_pages(read_table(spark, data_dir, "pages"))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the least id that close fingerprints lead to."""
+    return simhash.simhash_components(documents(spark, data_dir))
