@@ -144,30 +144,36 @@ def scored(name: str, predictions: DataFrame, keep: list[str] | None = None) ->
     return predictions.select(F.lit(name).alias("Model"), *cols)
 
 
-def train_models(features: DataFrame, models: list[str] = MODEL_NAMES,
-                 feature_cols: list[str] = FEATURE_COLUMNS) -> tuple[dict[str, PipelineModel], DataFrame]:
-    """Fit every model on the keyed training split; return the fitted
-    pipelines and the union of their test predictions
-    (``Model, user_id, target_revenue, prediction``).
+def fit_models(train: DataFrame, models: list[str] = MODEL_NAMES,
+               feature_cols: list[str] = FEATURE_COLUMNS) -> dict[str, PipelineModel]:
+    """Fit every model on the rows of ``train``; return the pipelines by name.
 
     Assembly and scaling are fitted once on the training rows and shared:
     the scaled training rows are persisted for the fits, and each returned
     pipeline is that preparation followed by its model, the same stages a
     full ``Pipeline.fit`` would produce.
     """
-    train, test = train_test_split(features)
     prep = Pipeline(stages=[assembler(feature_cols), scaler()]).fit(train)
     prepared = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted: dict[str, PipelineModel] = {}
-    scored_frames = []
     try:
-        for name in models:
-            model = PipelineModel(stages=[*prep.stages, regressor(name).fit(prepared)])
-            fitted[name] = model
-            scored_frames.append(scored(name, model.transform(test)))
+        return {name: PipelineModel(stages=[*prep.stages, regressor(name).fit(prepared)]) for name in models}
     finally:
         prepared.unpersist()
-    return fitted, reduce(DataFrame.unionByName, scored_frames)
+
+
+def score(fitted: dict[str, PipelineModel], users: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The predictions of all ``fitted`` models for ``users``, under each other, with the model's name."""
+    return reduce(DataFrame.unionByName, [scored(name, model.transform(users), keep) for name, model in fitted.items()])
+
+
+def train_models(features: DataFrame, models: list[str] = MODEL_NAMES,
+                 feature_cols: list[str] = FEATURE_COLUMNS) -> tuple[dict[str, PipelineModel], DataFrame]:
+    """Fit every model on the keyed training split; return the fitted
+    pipelines and the union of their test predictions
+    (``Model, user_id, target_revenue, prediction``)."""
+    train, test = train_test_split(features)
+    fitted = fit_models(train, models, feature_cols)
+    return fitted, score(fitted, test)
 
 
 def compare_models(features: DataFrame, models: list[str] = MODEL_NAMES) -> DataFrame:

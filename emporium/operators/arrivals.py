@@ -1,29 +1,29 @@
 """Views of the landing table by arrival time: as-of snapshots, ingest
 counts and records that arrive behind the event-time watermark.
 
-Running totals and running maxima are computed in levels, so no step
-needs one task to see all rows: rows are bucketed by arrival minute and
-each bucket gets its total; totals are carried across days and across
-the minutes of a day by windows over those small tables
-(:func:`emporium.operators.scans.running_by_day`); a window partitioned
-by minute finishes the order within each minute. Arrival minutes are
-bounded by the landing rate, so no bucket can hold an unbounded share of
-the data.
+No step needs one task to see all rows. Running totals are carried over
+per-minute counts (:func:`emporium.operators.scans.running_by_day`). The
+greatest event time before each record is carried over ranges of the arrival
+order with about as many records each
+(:func:`emporium.operators.scans.running_before`), so a minute in which a
+large part of the data lands is split like any other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.timecols import utc_minute_start
-from emporium.operators.scans import running_by_day
-from emporium.workspace import materialize
+from emporium.operators import envelope
+from emporium.operators.scans import running_before, running_by_day
+from emporium.schemas import REQUIRED_COLUMNS, SILVER_COLUMNS
 
 # Watermark delay of the streaming Silver layer.
 DEFAULT_DELAY = "10 minutes"
+ARRIVAL_ORDER = ["arrival_ts", "record_id"]
 
 
 def read_as_of(bronze: DataFrame, as_of: dt.datetime | str | Column) -> DataFrame:
@@ -57,26 +57,9 @@ def late_arrivals(valid: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     records, minus ``delay``; the record is late when its ``event_ts`` is
     before that watermark.
     """
-    bucket = utc_minute_start("arrival_ts").alias("_bucket")
-    # Four narrow columns per record, staged as a table so that the
-    # per-minute maxima and the in-minute order both read them without
-    # parsing the messages again.
-    rows = materialize(valid.select("record_id", "event_ts", "arrival_ts", bucket), "arrival-order")
-
-    bucket_max = rows.groupBy("_bucket").agg(F.max("event_ts").alias("_bucket_max"))
-    carried = running_by_day(bucket_max, "_bucket", "_bucket_max", "max", inclusive=False, out="_before")
-    carried = carried.select("_bucket", "_before")
-
-    earlier_rows = (
-        Window.partitionBy("_bucket")
-        .orderBy("arrival_ts", "record_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = rows.withColumn("_local", F.max("event_ts").over(earlier_rows))
-    watermark = F.greatest("_before", "_local") - F.expr(f"INTERVAL {delay}")
+    rows = running_before(valid.select("record_id", "event_ts", "arrival_ts"), ARRIVAL_ORDER, {"_latest": ("max", "event_ts")})
     return (
-        local.join(carried, "_bucket", "left")
-        .withColumn("watermark_ts", watermark)
+        rows.withColumn("watermark_ts", F.col("_latest") - F.expr(f"INTERVAL {delay}"))
         .where(F.col("event_ts") < F.col("watermark_ts"))
         .select(
             "record_id",
@@ -86,3 +69,22 @@ def late_arrivals(valid: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
             ((F.unix_micros("watermark_ts") - F.unix_micros("event_ts")) / 1e6).alias("behind_seconds"),
         )
     )
+
+
+def required_events(bronze: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """The Silver rows that a stream with a watermark of ``delay`` cannot miss.
+
+    A micro-batch drops what lies more than ``delay`` behind the greatest event
+    time of earlier ones. However the arrivals are cut into micro-batches, a
+    record is kept if it is not that far behind any record before it. Those
+    count even if Silver rejects them for another field than the time.
+    Of the copies of a message, one in time is enough.
+    """
+    parsed = envelope.parse_envelope(bronze)
+    passes = F.col("parse_ok")
+    for column in REQUIRED_COLUMNS:
+        passes &= F.col(column).isNotNull()
+    rows = envelope.to_silver_columns(parsed, extra=[*ARRIVAL_ORDER, passes.alias("_passes")])
+    in_time = F.col("_latest").isNull() | (F.col("event_ts") >= F.col("_latest") - F.expr(f"INTERVAL {delay}"))
+    placed = running_before(rows, ARRIVAL_ORDER, {"_latest": ("max", "event_ts")})
+    return envelope.deduplicate_events(placed.where(F.col("_passes") & in_time).select(*SILVER_COLUMNS))

@@ -3,8 +3,8 @@
 What a plotting library would compute on one machine from a sample is
 computed here over every row on the executors: metrics, the identity
 line, histogram counts and the kernel density estimate. Only the scatter
-pairs are capped, by an exact per-run top-k on a row hash, salted so
-that a run holding a large share of the rows is ranked by many tasks.
+pairs are capped, by an exact choice of the rows with the least hashes, for
+which only a small part of a large run is put in order.
 Per-run statistics joined back to the rows are broadcast only after their
 row count is checked.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from emporium.functions.stats import gaussian_kernel
 from emporium.ml.training import error_metrics
 from emporium.operators.profiles import equal_width_histogram
-from emporium.operators.scans import broadcast_if_small, top_k_per_group
+from emporium.operators.scans import broadcast_if_small, first_by_hash
 from emporium.schemas import ERROR_SCALE
 
 SCATTER_LIMIT = 5000
@@ -40,18 +40,9 @@ def regression_metrics(predictions: DataFrame, by: list[str], scale: float = ERR
     return error_metrics(predictions, by, scale=scale)
 
 
-def actual_vs_predicted(predictions: DataFrame, by: str = "run_id", n: int = SCATTER_LIMIT,
-                        salt_buckets: int | None = None) -> DataFrame:
-    """At most ``n`` (actual, predicted) pairs per group, the same rows on every run.
-
-    Rows are ranked by a hash of the whole row, ties broken by the row
-    itself, and the first ``n`` kept. The ranking is salted, so a group
-    holding a large share of all rows is still ranked by many tasks.
-    """
-    cols = predictions.columns
-    buckets = salt_buckets or int(predictions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.xxhash64(*cols), *[F.col(c) for c in cols]]
-    return top_k_per_group(predictions, by, order, n, buckets).select(by, "target_revenue", "prediction")
+def actual_vs_predicted(predictions: DataFrame, by: str = "run_id", n: int = SCATTER_LIMIT) -> DataFrame:
+    """At most ``n`` (actual, predicted) pairs per group, the same rows on every run."""
+    return first_by_hash(predictions, by, n).select(by, "target_revenue", "prediction")
 
 
 def identity_line(predictions: DataFrame, by: str = "run_id", label: str = "target_revenue") -> DataFrame:

@@ -131,6 +131,14 @@ def silver_events(bronze: DataFrame, with_country: bool = False) -> DataFrame:
     return deduplicate_events(valid_events(bronze, with_country=with_country).select(*cols))
 
 
+def first_arrivals(bronze: DataFrame) -> DataFrame:
+    """Silver with ``first_arrival``, when the first record of each row landed.
+
+    The rows with a first arrival up to some instant are the Silver table of that time.
+    """
+    return valid_events(bronze).groupBy(*SILVER_COLUMNS).agg(F.min("arrival_ts").alias("first_arrival"))
+
+
 def with_reject_reason(parsed: DataFrame) -> DataFrame:
     """Add ``reason``: the first Silver rule a parsed record breaks, null if none."""
     reason = F.lit(None).cast("string")

@@ -89,8 +89,8 @@ def _feature_aggregates() -> list[Column]:
     ]
 
 
-def _finish_features(grouped: DataFrame, extra: list[str]) -> DataFrame:
-    recency = F.datediff(utc_date("_cutoff_ts"), utc_date("_last_ts")).cast("long")
+def _finish_features(grouped: DataFrame, extra: list[str], today: Column | str = "_cutoff_ts") -> DataFrame:
+    recency = F.datediff(utc_date(today), utc_date("_last_ts")).cast("long")
     out = grouped.where(F.col("total_interactions") > 0).withColumn("recency_days", recency)
     return out.select(
         "user_id",
@@ -111,6 +111,23 @@ def user_history_features(events: DataFrame, fraction: float = HISTORY_FRACTION,
     return _finish_features(timed.groupBy("user_id").agg(*_feature_aggregates()), [])
 
 
+def forecast_features(events: DataFrame, fraction: float = HISTORY_FRACTION) -> DataFrame:
+    """The seven features of every user with events in the latest stretch as long as a model's history.
+
+    A model learns from the first ``fraction`` of the observed period what users
+    spend in the rest of it. To look ahead by the same length, its history is
+    moved up to the last event; ``recency_days`` counts to that event's date.
+    """
+    bounds = time_cutoff(events, fraction).select(*[F.unix_micros(c).alias(c) for c in ("min_ts", "max_ts", "cutoff_ts")]).first()
+    if bounds["max_ts"] is None:
+        return user_history_features(events, cutoff=F.lit(None).cast("timestamp"))
+    start = bounds["min_ts"] + bounds["max_ts"] - bounds["cutoff_ts"]
+    recent = events.where(F.col("event_ts") >= F.timestamp_micros(F.lit(start)))
+    timed = attach_cutoff(recent, F.timestamp_micros(F.lit(bounds["max_ts"] + 1)))
+    last = F.timestamp_micros(F.lit(bounds["max_ts"]))
+    return _finish_features(timed.groupBy("user_id").agg(*_feature_aggregates()), [], today=last)
+
+
 def future_spending(events: DataFrame, fraction: float = HISTORY_FRACTION, cutoff=None) -> DataFrame:
     """Each user's exact purchase spend in the future period.
 

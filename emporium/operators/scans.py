@@ -1,5 +1,5 @@
-"""Distributed building blocks: running aggregates over time buckets, exact
-top-k per group under skew, and size-checked broadcasts.
+"""Distributed building blocks: running aggregates, a repeatable choice of
+rows per group, and size-checked broadcasts.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.timecols import utc_date
+from emporium.workspace import materialize
 
 # Largest number of rows a side may have to be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -54,17 +55,56 @@ def running_by_day(per_bucket: DataFrame, bucket: str, value: str, how: str, inc
     return joined.withColumn(out, combined).drop("_day", "_prior", "_within")
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, salt_buckets: int) -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, exactly, without one task per group.
+def running_before(df: DataFrame, order: list[str], values: dict[str, tuple[str, str]],
+                   group: str | None = None) -> DataFrame:
+    """``df`` with running values over all strictly earlier rows in ``order``.
 
-    Rows are first spread over ``salt_buckets`` buckets by a hash of the row;
-    each (group, bucket) keeps its own first ``k``. The overall first ``k``
-    of a group are among those candidates, so a final window over at most
-    ``k x salt_buckets`` rows per group picks them.
+    ``values`` maps each new column to ``("sum" | "max", column)``; nulls are
+    passed over, and a row with nothing before it gets null. With ``group``
+    the values start anew in each group.
+
+    Rows are range-partitioned by group and order, so every task holds about
+    as many rows, however many share a minute or a group. They are stored
+    once, and both passes below read the same ranges: the first takes one
+    value per range and carries it on to later ranges, the second runs inside each range.
+    """
+    keys = [group] if group else []
+    ranged = df.repartitionByRange(*[F.col(c) for c in keys + order]).withColumn("_range", F.spark_partition_id())
+    stored = materialize(ranged, "ranges")
+    aggregates = {"sum": F.sum, "max": F.max}
+
+    per_range = stored.groupBy("_range", *keys).agg(*[aggregates[how](c).alias(out) for out, (how, c) in values.items()])
+    ranges_before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select(
+        F.col("_range").alias("_at"), *[F.col(k).alias("_group") for k in keys],
+        *[aggregates[how](out).over(ranges_before).alias(f"_{out}") for out, (how, _) in values.items()])
+
+    rows_before = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = stored.withColumns({out: aggregates[how](c).over(rows_before) for out, (how, c) in values.items()})
+    same = F.col("_range") == F.col("_at")
+    if group:
+        same &= F.col(group).eqNullSafe(F.col("_group"))
+
+    def combined(how: str, out: str) -> Column:
+        if how == "max":
+            return F.greatest(out, f"_{out}")
+        return F.coalesce(F.col(out) + F.col(f"_{out}"), out, f"_{out}")
+
+    return local.join(carried, same).select(*df.columns, *[combined(how, out).alias(out) for out, (how, _) in values.items()])
+
+
+def first_by_hash(df: DataFrame, group: str, k: int) -> DataFrame:
+    """``k`` rows of each group (all, if it has fewer), the same ones on every run: those with the least hashes.
+
+    Rows are counted by the first 16 bits of their hash. That shows, for each
+    group, up to which value of these bits the first ``k`` rows go, and only
+    rows up to it are ranked: ``k`` and one part in 65,536 of the group. Rows with
+    equal hashes go by their values.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)))
-    first = Window.partitionBy(group, "_salt").orderBy(*order)
-    candidates = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
-    final = Window.partitionBy(group).orderBy(*order)
-    ranked = candidates.withColumn("_r", F.row_number().over(final)).where(F.col("_r") <= k)
-    return ranked.drop("_salt", "_r")
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns)).withColumn("_bits", F.shiftright("_hash", 48))
+    counts = hashed.groupBy(group, "_bits").agg(F.count("*").alias("_rows"))
+    up_to = F.sum("_rows").over(Window.partitionBy(group).orderBy("_bits"))
+    full = counts.withColumn("_up_to", up_to).where(F.col("_up_to") >= k).groupBy(group).agg(F.min("_bits").alias("_most"))
+    near = hashed.join(full, group, "left").where(F.col("_bits") <= F.coalesce("_most", "_bits"))
+    place = F.row_number().over(Window.partitionBy(group).orderBy("_hash", *df.columns))
+    return near.withColumn("_place", place).where(F.col("_place") <= k).select(*df.columns)

@@ -6,6 +6,8 @@ The SQL constants give the same results in DuckDB over the input tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from emporium.plans.ingest import SILVER_EVENTS_SQL
 from emporium.sources import landing, layers, tables
 from emporium.workspace import materialize, run_folder
 
+# Split between history and future when the feature table is built for a given instant.
+DEFAULT_CUTOFF = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
+
 CUTOFF_SQL = f"""
 SELECT min_ts, max_ts,
        timezone('UTC', make_timestamp(epoch_us(min_ts) + (4 * (epoch_us(max_ts) - epoch_us(min_ts))) // 5))
@@ -31,9 +36,9 @@ FROM ({SILVER_EVENTS_SQL}) s CROSS JOIN ({CUTOFF_SQL}) c
 """
 
 
-def feature_sql(events_sql: str, with_target: bool = True) -> str:
-    """DuckDB statement of the feature table over any Silver-shaped events."""
-    cutoff = f"""
+def feature_sql(events_sql: str, with_target: bool = True, cutoff: str | None = None) -> str:
+    """DuckDB statement of the feature table over any Silver-shaped events, split at 80% of the time or at ``cutoff``."""
+    cutoff = f"SELECT TIMESTAMPTZ '{cutoff}' AS cutoff_ts" if cutoff else f"""
       SELECT timezone('UTC', make_timestamp(epoch_us(min(event_ts))
                + (4 * (epoch_us(max(event_ts)) - epoch_us(min(event_ts)))) // 5)) AS cutoff_ts
       FROM ({events_sql}) e"""
@@ -66,6 +71,7 @@ FROM (
 
 USER_HISTORY_FEATURES_SQL = feature_sql(SILVER_EVENTS_SQL, with_target=False)
 BUILD_FEATURE_TABLE_SQL = feature_sql(SILVER_EVENTS_SQL)
+FEATURE_TABLE_AS_OF_SQL = feature_sql(SILVER_EVENTS_SQL, cutoff="2025-11-01 00:00:00+00")
 
 FUTURE_SPENDING_SQL = f"""
 SELECT user_id, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(38,4)) AS future_spend
@@ -173,6 +179,11 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_feature_table(stored_silver(spark, data_dir))
 
 
+def feature_table_as_of(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The feature table with a given instant between history and future, whose target is all later spend."""
+    return features.build_feature_table(silver(spark, data_dir), cutoff=cutoff)
+
+
 def customer_features_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table over the order tables, each order line one purchase."""
     events = retail.order_events(tables.read_table(spark, data_dir, "orders"),

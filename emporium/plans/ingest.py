@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.timecols import utc_date
 from emporium.operators import arrivals, envelope
-from emporium.sources import landing, tables
+from emporium.sources import landing, retail_csv, tables
 from emporium.workspace import run_folder
 
 # Parsed form of every landed record (DuckDB). Fields keep their JSON type
@@ -113,6 +113,20 @@ FROM (
 WHERE event_ts < watermark_ts
 """
 
+SILVER_STREAM_REQUIRED_ROWS_SQL = f"""
+SELECT DISTINCT event_ts, user_id, event_type, item_id, invoice, stock_code, description, quantity, price,
+       CAST(quantity * price AS DECIMAL(29,4)) AS amount, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM (
+  SELECT *, MAX(event_ts) OVER (ORDER BY arrival_ts, record_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM ({PARSED_MESSAGES_SQL}) p
+) o
+WHERE parse_ok AND user_id IS NOT NULL AND event_type IS NOT NULL AND item_id IS NOT NULL
+  AND event_ts >= COALESCE(latest - INTERVAL 10 MINUTE, event_ts)
+"""
+
+RETAIL_CSV_IMPORT_SQL = "SELECT * FROM retail_lines"
+
 LINE_AMOUNT_SQL = """
 SELECT invoice, stock_code, description, quantity, invoice_ts, price, customer_id, country,
        CAST(quantity * price AS DECIMAL(21,2)) AS amount
@@ -181,6 +195,18 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.late_arrivals(envelope.valid_events(tables.read_messages(spark, data_dir)))
 
 
+def silver_stream_required_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows that the stream must hold, however its input is cut into micro-batches."""
+    return arrivals.required_events(tables.read_messages(spark, data_dir))
+
+
+def retail_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the invoice lines as the shop does, as CSV, and read the export."""
+    path = run_folder(spark, "retail-csv")
+    retail_csv.export_retail_lines(tables.retail_lines(spark, data_dir), path)
+    return tables.read_retail_lines(spark, path, fmt="csv")
+
+
 def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retail lines with ``amount = quantity x price``."""
     return envelope.line_amount(tables.retail_lines(spark, data_dir))

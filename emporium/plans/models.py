@@ -8,18 +8,28 @@ any training, so MLlib's many passes never recompute it from raw messages.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.ml import importance, training
-from emporium.operators import diagnostics
+from emporium.operators import diagnostics, drift, envelope
 from emporium.operators.frames import union_all
-from emporium.plans.features import feature_table, write_feature_table
-from emporium.schemas import LINEAR_MODELS, MODEL_NAMES, TREE_MODELS
+from emporium.operators.features import build_feature_table as build_features
+from emporium.operators.features import forecast_features
+from emporium.plans.features import feature_table, stored_silver, write_feature_table
+from emporium.schemas import FEATURE_COLUMNS, LINEAR_MODELS, MODEL_NAMES, TREE_MODELS
 from emporium.sources import layers, runs, tables
 from emporium.workspace import materialize, run_folder
 
 EXPERIMENT = "retail_revenue_prediction"
+# Instants at which the models are trained anew.
+RETRAINING_INSTANTS = [dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc) for month in (10, 11, 12)]
+# Instants from which past forecasts are repeated, and how far they look ahead.
+BACKTEST_CUTOFFS = [dt.datetime(2025, month, day, tzinfo=dt.timezone.utc) for month, day in ((10, 15), (11, 1), (11, 15))]
+BACKTEST_HORIZON = dt.timedelta(days=14)
+BACKTEST_SCHEMA = ("cutoff timestamp, Model string, train_users bigint, test_users bigint, RMSE double, MAE double, R2 double")
 
 
 def _fit_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,27 +90,52 @@ def rank_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.rank_importance(importance.importance_table(spark, fitted))
 
 
+def save_models(table: DataFrame, root: str) -> None:
+    """Fit the five models on the training users of a feature table and save them under ``root``."""
+    train, _ = training.train_test_split(table)
+    for name, model in training.fit_models(train).items():
+        runs.save_model(model, root, name)
+
+
+def score_saved(root: str, users: DataFrame) -> DataFrame:
+    """Predictions of the five models saved under ``root`` for every row of ``users``."""
+    return training.score({name: runs.load_model(root, name) for name in MODEL_NAMES}, users, ["user_id", "prediction"])
+
+
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the five fitted pipelines, load them back and score every user."""
     table = feature_table(spark, data_dir)
-    fitted, _ = training.train_models(table, MODEL_NAMES)
     root = run_folder(spark, "models")
-    frames = []
-    for name, model in fitted.items():
-        runs.save_model(model, root, name)
-        loaded = runs.load_model(root, name)
-        frames.append(loaded.transform(table).select(F.lit(name).alias("Model"), "user_id", "prediction"))
-    return union_all(frames)
+    save_models(table, root)
+    return score_saved(root, table)
 
 
-def train_and_record(spark: SparkSession, features_path: str, root: str, experiment: str = EXPERIMENT):
+def spend_forecast_job(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+    """Forecast what every current customer spends after the data ends, and store the forecast.
+
+    The models are loaded from ``models_path``; without it, they are first
+    trained on the feature table and saved. They learned to look ahead from a
+    history of a certain length, so each customer's features come from the
+    latest stretch of that length. Customers who are new in it are scored too.
+    """
+    events = stored_silver(spark, data_dir)
+    if models_path is None:
+        models_path = run_folder(spark, "models")
+        save_models(materialize(build_features(events)), models_path)
+    path = run_folder(spark, "forecast")
+    tables.write_table(score_saved(models_path, materialize(forecast_features(events))), path)
+    return tables.read_layer(spark, path)
+
+
+def train_and_record(spark: SparkSession, features_path: str, root: str, experiment: str = EXPERIMENT,
+                     store: str | None = None, as_of: dt.datetime | None = None):
     """Train the five models on the saved feature table and record everything.
 
     Fails when the feature table is absent. Writes the comparison CSV (header,
-    no index), appends one run record per model, saves each pipeline as
-    ``model_<Model>``, writes importance and residual tables per model, and
-    returns the comparison read back from the CSV, the fitted pipelines and
-    the held-out predictions.
+    no index), appends one run record per model to ``store`` (by default a new
+    one under ``root``), saves each pipeline as ``model_<Model>``, writes
+    importance and residual tables per model, and returns the comparison read
+    back from the CSV, the fitted pipelines and the held-out predictions.
     """
     table = layers.load_features(spark, features_path)
     fitted, predictions = training.train_models(table, MODEL_NAMES)
@@ -109,7 +144,7 @@ def train_and_record(spark: SparkSession, features_path: str, root: str, experim
     csv_path = f"{root}/results_csv"
     layers.export_results(results, csv_path)
     comparison = layers.load_results(spark, csv_path)
-    runs.log_runs(comparison, experiment, f"{root}/runs")
+    runs.log_runs(comparison, experiment, store or f"{root}/runs", as_of)
     for name, model in fitted.items():
         runs.save_model(model, f"{root}/models", name)
     tables.write_table(importance.rank_importance(importance.importance_table(spark, fitted)),
@@ -118,14 +153,73 @@ def train_and_record(spark: SparkSession, features_path: str, root: str, experim
     return comparison, fitted, predictions
 
 
-def train_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and save the feature table, then train, compare and record the five models."""
+def train_compare_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Build and save the feature table, then train, compare and record the five models.
+
+    Run records are appended to ``store``, so that it grows from job to job;
+    without it they go into a new store.
+    """
     root = run_folder(spark, "training")
     features_path = write_feature_table(spark, data_dir, f"{root}/feature_table")
-    comparison, _, _ = train_and_record(spark, features_path, root)
+    comparison, _, _ = train_and_record(spark, features_path, root, store=store)
     return comparison
 
 
+def retraining_history_job(spark: SparkSession, data_dir: str, as_of: list[dt.datetime] | None = None,
+                           store: str | None = None) -> DataFrame:
+    """Train the five models on what had landed at each instant of ``as_of``, and return the records of all rounds.
+
+    Each round builds Silver, the split and the features from records that had
+    arrived by then, saves its models and appends to the one run store. An
+    instant before there is anyone to train on or to test with gives no records. Messages
+    are parsed once for all rounds.
+    """
+    root = run_folder(spark, "retraining")
+    store = store or f"{root}/runs"
+    silver = materialize(envelope.first_arrivals(tables.read_messages(spark, data_dir)))
+    for instant in sorted(as_of or RETRAINING_INSTANTS):
+        known = silver.where(F.col("first_arrival") <= F.lit(instant)).drop("first_arrival")
+        here = f"{root}/{instant:%Y%m%dT%H%M%S%f}"
+        layers.save_features(build_features(known), f"{here}/feature_table")
+        if all(not part.isEmpty() for part in training.train_test_split(layers.load_features(spark, f"{here}/feature_table"))):
+            train_and_record(spark, f"{here}/feature_table", here, store=store, as_of=instant)
+    return runs.load_runs(spark, store).select("experiment", "as_of", "run_name", "model_type", "rmse", "mae", "r2")
+
+
+def backtest_job(spark: SparkSession, data_dir: str, cutoffs: list[dt.datetime] | None = None,
+                 horizon: dt.timedelta = BACKTEST_HORIZON) -> DataFrame:
+    """Forecast from each of ``cutoffs`` the spend within ``horizon`` and compare it with what came.
+
+    Models train on the users and spend known at the cutoff: features up to
+    one ``horizon`` earlier, and the spend since. A cutoff with nobody to
+    train on or to score gives no rows.
+    """
+    events = stored_silver(spark, data_dir)
+
+    def table(cutoff: dt.datetime) -> DataFrame:
+        return materialize(build_features(events.where(F.col("event_ts") < F.lit(cutoff + horizon)), cutoff=cutoff))
+
+    results = []
+    for cutoff in cutoffs or BACKTEST_CUTOFFS:
+        train, test = table(cutoff - horizon), table(cutoff)
+        train_users, test_users = train.count(), test.count()
+        if train_users and test_users:
+            metrics = training.error_metrics(training.score(training.fit_models(train), test), ["Model"])
+            results.append(metrics.select(
+                F.lit(cutoff).alias("cutoff"), "Model", F.lit(train_users).cast("long").alias("train_users"),
+                F.lit(test_users).cast("long").alias("test_users"), "RMSE", "MAE", "R2"))
+    if not results:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    return union_all(results)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far today's customers are from those the models learned from, per feature."""
+    events = stored_silver(spark, data_dir)
+    train, _ = training.train_test_split(build_features(events))
+    return drift.feature_drift(train, forecast_features(events), FEATURE_COLUMNS)
+
+
 def write_diagnostics(spark: SparkSession, predictions: DataFrame, fitted: dict, root: str) -> dict[str, str]:
     """Write every diagnostic table of the models' held-out predictions under ``root``."""
     resid = diagnostics.residuals(predictions)

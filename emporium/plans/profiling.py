@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import envelope, profiles
+from emporium.operators import envelope, profiles, sessions
 from emporium.operators.frames import union_all
 from emporium.plans.ingest import SILVER_EVENTS_SQL
 from emporium.schemas import RETAIL_LINE_SCHEMA, SILVER_COLUMNS
@@ -113,6 +113,27 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelope.silver_events(tables.read_messages(spark, data_dir))
 
 
+CUSTOMER_SESSIONS_SQL = f"""
+SELECT user_id, MIN(event_ts) AS session_start, MAX(event_ts) AS session_end, CAST(COUNT(*) AS BIGINT) AS event_count,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS views,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'add_to_cart') AS BIGINT) AS cart_adds,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE event_type = 'purchase'), 0) AS DECIMAL(38,4)) AS revenue
+FROM (
+  SELECT *, SUM(CASE WHEN event_ts < last_ts + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+              OVER (PARTITION BY user_id ORDER BY event_ts) AS session
+  FROM (SELECT *, LAG(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS last_ts
+        FROM ({SILVER_EVENTS_SQL}) s) l
+) n
+GROUP BY user_id, session
+"""
+
+
+def customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's visits, ended by half an hour without an event."""
+    return sessions.user_sessions(silver(spark, data_dir))
+
+
 def basic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver row count, distinct users and distinct event types."""
     return profiles.basic_stats(silver(spark, data_dir))

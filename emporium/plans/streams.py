@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from emporium.operators import envelope
 from emporium.operators.frames import row_counts
-from emporium.schemas import BRONZE_SCHEMA
+from emporium.plans.ingest import VALID_EVENTS_SQL
+from emporium.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 from emporium.sources import landing, tables
-from emporium.streaming import backfill
+from emporium.streaming import backfill, gold_refresh
 from emporium.streaming.medallion import MedallionPaths, read_layer_table, run_medallion
 from emporium.workspace import run_folder
 
@@ -29,6 +30,21 @@ BRONZE_FILES_PER_TRIGGER = 4
 # Bronze holds every landed record unchanged (DuckDB over the input tables).
 BRONZE_INGEST_SQL = "SELECT record_id, source, arrival_ts, value FROM event_messages"
 
+# Windows with more Silver rows than the records before the split give.
+GOLD_BACKFILL_REFRESH_SQL = f"""
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end,
+       CAST(COUNT(*) FILTER (WHERE first_arrival < TIMESTAMPTZ '2025-11-01 00:00:00+00') AS BIGINT) AS previous_count,
+       CAST(COUNT(*) AS BIGINT) AS event_count, CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM (
+  SELECT timezone('UTC', date_trunc('minute', event_ts AT TIME ZONE 'UTC')) AS window_start,
+         MIN(arrival_ts) AS first_arrival
+  FROM ({VALID_EVENTS_SQL}) v
+  GROUP BY {", ".join(SILVER_COLUMNS)}
+) s
+GROUP BY window_start
+HAVING MAX(first_arrival) >= TIMESTAMPTZ '2025-11-01 00:00:00+00'
+"""
+
 # Silver is first built from records that arrived before this instant, then backfilled.
 BACKFILL_SPLIT = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
 
@@ -78,6 +94,18 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(layers, label="layer")
 
 
+def gold_backfill_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count early arrivals per minute, merge every record into Silver, and report the windows that a refresh changes."""
+    messages = tables.read_messages(spark, data_dir)
+    root = run_folder(spark, "gold-refresh")
+    silver, gold = f"{root}/silver", f"{root}/gold"
+    early = messages.where(F.col("arrival_ts") < F.lit(BACKFILL_SPLIT))
+    backfill.create_silver(envelope.silver_events(early), silver)
+    gold_refresh.create_gold(spark, silver, gold)
+    backfill.merge_into_silver(spark, envelope.silver_events(messages), silver)
+    return gold_refresh.refresh_gold(spark, silver, gold)
+
+
 def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver from early arrivals, then merge every record in, insert-only."""
     messages = tables.read_messages(spark, data_dir)

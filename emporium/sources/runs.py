@@ -8,17 +8,23 @@ are saved with MLlib's own writer and loaded back for batch scoring.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RUN_COLUMNS = ["run_id", "experiment", "run_name", "model_type", "status", "logged_ts", "rmse", "mae", "r2"]
+RUN_SCHEMA = ("run_id string, experiment string, run_name string, model_type string, status string, "
+              "logged_ts timestamp, as_of timestamp, rmse double, mae double, r2 double")
 
 
-def log_runs(results: DataFrame, experiment: str, path: str) -> None:
-    """Append one FINISHED run record per row of a model comparison."""
+def log_runs(results: DataFrame, experiment: str, path: str, as_of: dt.datetime | None = None) -> None:
+    """Append one FINISHED run record per row of a model comparison to the store at ``path``.
+
+    Records of earlier runs stay as they are. ``as_of`` is the instant up to
+    which the run knew the data, if it did not know all of it.
+    """
     records = results.select(
         F.expr("uuid()").alias("run_id"),
         F.lit(experiment).alias("experiment"),
@@ -26,6 +32,7 @@ def log_runs(results: DataFrame, experiment: str, path: str) -> None:
         F.col("Model").alias("model_type"),
         F.lit("FINISHED").alias("status"),
         F.current_timestamp().alias("logged_ts"),
+        F.lit(as_of).cast("timestamp").alias("as_of"),
         F.col("RMSE").alias("rmse"),
         F.col("MAE").alias("mae"),
         F.col("R2").alias("r2"),
@@ -34,7 +41,8 @@ def log_runs(results: DataFrame, experiment: str, path: str) -> None:
 
 
 def load_runs(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RUN_COLUMNS)
+    """All records of a store; those written before a field existed have null there."""
+    return spark.read.schema(RUN_SCHEMA).parquet(path)
 
 
 def model_path(root: str, name: str) -> str:

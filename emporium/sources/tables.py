@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emporium.schemas import BRONZE_SCHEMA, RETAIL_LINE_SCHEMA
+from emporium.sources.retail_csv import import_retail_lines
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,11 +47,12 @@ def read_retail_lines(
 ) -> DataFrame:
     """Read retail invoice lines with a declared schema.
 
-    ``fmt`` is ``parquet`` or ``csv`` (with a header row). The schema is
-    never inferred: Parquet columns are cast to it, CSV is read with it.
+    ``fmt`` is ``parquet`` or ``csv`` (as :mod:`emporium.sources.retail_csv`
+    writes it). The schema is never inferred: Parquet columns are cast to it,
+    CSV is read with it.
     """
     if fmt == "csv":
-        return spark.read.schema(schema).options(header=True, escape='"', multiLine=True).csv(path)
+        return import_retail_lines(spark, path, schema)
     df = spark.read.format(fmt).load(path)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 

@@ -25,28 +25,29 @@ from emporium.sources import layers
 from emporium.workspace import materialize
 
 
-def _backfill_folder(spark: SparkSession, path: str):
-    """The folder of published merges, as a Hadoop path with its file system."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}-backfill")
-    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+def merge_path(path: str, name: str) -> str:
+    """Where the merge ``name`` into the table at ``path`` is kept; hidden from readers if the name begins with ``_``."""
+    return f"{path.rstrip('/')}-backfill/{name}"
+
+
+def published_merges(spark: SparkSession, path: str) -> dict[str, str]:
+    """The merges that readers of the table at ``path`` take with it: name to folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(merge_path(path, ""))
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [merge.getPath() for merge in store.listStatus(folder)] if store.exists(folder) else []
+    return {merge.getName(): str(merge) for merge in found if not merge.getName().startswith("_")}
 
 
 def create_silver(silver: DataFrame, path: str) -> None:
     """Write an initial Silver table, partitioned by event date. A table with merged rows is not replaced."""
-    folder, store = _backfill_folder(silver.sparkSession, path)
-    if store.exists(folder):
+    if published_merges(silver.sparkSession, path):
         raise FileExistsError(f"{path} has merged rows; write the new table to another path")
     layers.write_silver(silver, path)
 
 
 def read_silver_table(spark: SparkSession, path: str) -> DataFrame:
     """Silver with all rows merged into it so far."""
-    table = layers.read_silver(spark, path)
-    folder, store = _backfill_folder(spark, path)
-    if not store.exists(folder):
-        return table
-    merges = [str(m.getPath()) for m in store.listStatus(folder) if not m.getPath().getName().startswith("_")]
-    return union_all([table, *[layers.read_silver(spark, merge) for merge in merges]])
+    return union_all([layers.read_silver(spark, part) for part in (path, *published_merges(spark, path).values())])
 
 
 def new_rows(candidates: DataFrame, existing: DataFrame, keys: list[str] = SILVER_COLUMNS) -> DataFrame:
@@ -68,13 +69,12 @@ def merge_into_silver(spark: SparkSession, candidates: DataFrame, path: str) ->
     Merges into one table run one at a time.
     """
     staged = materialize(candidates.select(*SILVER_COLUMNS).dropDuplicates(), "backfill-candidates")
-    folder, store = _backfill_folder(spark, path)
     name = uuid.uuid4().hex
-    hidden = f"{folder}/_{name}"
+    hidden = merge_path(path, f"_{name}")
     layers.write_silver(new_rows(staged, read_silver_table(spark, path)), hidden)
     count = spark.read.schema(SILVER_SCHEMA).parquet(hidden).count()
     if count:
-        publish(spark, hidden, f"{folder}/{name}")
+        publish(spark, hidden, merge_path(path, name))
     return count
 
 

@@ -14,6 +14,8 @@ CASES = [
     (ingest, "bronze_as_of", "BRONZE_AS_OF_SQL"),
     (ingest, "ingest_counts", "INGEST_COUNTS_SQL"),
     (ingest, "late_arrivals", "LATE_ARRIVALS_SQL"),
+    (ingest, "silver_stream_required_rows", "SILVER_STREAM_REQUIRED_ROWS_SQL"),
+    (ingest, "retail_csv_import", "RETAIL_CSV_IMPORT_SQL"),
     (ingest, "line_amount", "LINE_AMOUNT_SQL"),
     (ingest, "landing_quality", "LANDING_QUALITY_SQL"),
     (features, "time_cutoff", "TIME_CUTOFF_SQL"),
@@ -21,6 +23,7 @@ CASES = [
     (features, "user_history_features", "USER_HISTORY_FEATURES_SQL"),
     (features, "future_spending", "FUTURE_SPENDING_SQL"),
     (features, "build_feature_table", "BUILD_FEATURE_TABLE_SQL"),
+    (features, "feature_table_as_of", "FEATURE_TABLE_AS_OF_SQL"),
     (features, "customer_features_from_orders", "CUSTOMER_FEATURES_FROM_ORDERS_SQL"),
     (features, "retail_feature_table", "RETAIL_FEATURE_TABLE_SQL"),
     (features, "assemble_features", "ASSEMBLE_FEATURES_SQL"),
@@ -38,6 +41,7 @@ CASES = [
     (profiling, "user_activity_histogram", "USER_ACTIVITY_HISTOGRAM_SQL"),
     (profiling, "gold_minute_counts", "GOLD_MINUTE_COUNTS_SQL"),
     (profiling, "gold_minute_counts_by_type", "GOLD_MINUTE_COUNTS_BY_TYPE_SQL"),
+    (profiling, "customer_sessions", "CUSTOMER_SESSIONS_SQL"),
     (tracking, "regression_metrics", "REGRESSION_METRICS_SQL"),
     (tracking, "residuals", "RESIDUALS_SQL"),
     (tracking, "identity_line", "IDENTITY_LINE_SQL"),
@@ -49,6 +53,7 @@ CASES = [
     (tracking, "run_history", "RUN_HISTORY_SQL"),
     (tracking, "latest_model_comparison", "LATEST_MODEL_COMPARISON_SQL"),
     (streams, "silver_backfill_merge", None),
+    (streams, "gold_backfill_refresh", "GOLD_BACKFILL_REFRESH_SQL"),
 ]
 
 

@@ -10,18 +10,19 @@ from emporium.operators import scans
 UTC = dt.timezone.utc
 
 
-def test_salted_top_k_equals_sorting(spark):
-    # Made-up scores: one group holds most rows, others are small, with ties.
+def test_first_by_hash_equals_sorting(spark):
+    # Made-up scores: one group holds most rows, others are small, and rows repeat.
     rng = random.Random(7)
-    rows = [("hot", rng.randint(0, 50), i) for i in range(3000)]
-    rows += [(f"g{g}", rng.randint(0, 50), i) for g in range(5) for i in range(g * 3)]
+    rows = [("hot", rng.randint(0, 50), i % 2900) for i in range(3000)]
+    rows += [(f"g{g}", rng.randint(0, 50), i) for g in range(5) for i in range(g * 10)]
     df = spark.createDataFrame(rows, "grp string, score int, id int")
-    got = scans.top_k_per_group(df, "grp", [F.col("score"), F.col("id")], k=40, salt_buckets=7).collect()
-    expected = []
-    for grp in {r[0] for r in rows}:
-        mine = sorted((r for r in rows if r[0] == grp), key=lambda r: (r[1], r[2]))
-        expected.extend(mine[:40])
-    assert sorted(tuple(r) for r in got) == sorted(expected)
+    hashed = df.withColumn("h", F.xxhash64(*df.columns)).collect()
+    for k in (1, 20, 40, 2999):
+        expected = []
+        for grp in {r[0] for r in rows}:
+            mine = sorted((r for r in hashed if r.grp == grp), key=lambda r: (r.h, r.score, r.id))
+            expected.extend(tuple(r)[:3] for r in mine[:k])
+        assert sorted(tuple(r) for r in scans.first_by_hash(df.repartition(9), "grp", k).collect()) == sorted(expected)
 
 
 def test_running_by_day_matches_direct_running_values(spark):
@@ -49,3 +50,21 @@ def test_broadcast_if_small_keeps_rows(spark):
     small = scans.broadcast_if_small(stats, max_rows=10)
     large = scans.broadcast_if_small(stats, max_rows=1)
     assert sorted(small.collect()) == sorted(stats.collect()) == sorted(large.collect())
+
+
+def test_running_before_matches_loops(spark):
+    # Made-up values: one group holds most rows, and values may be missing.
+    rng = random.Random(11)
+    rows = [(rng.choice(["hot"] * 8 + ["a", None]), i, rng.choice([None, rng.randint(-50, 50)])) for i in range(2000)]
+    df = spark.createDataFrame(rng.sample(rows, len(rows)), "grp string, id int, v long").repartition(5)
+    for group in (None, "grp"):
+        got = scans.running_before(df, ["id"], {"total": ("sum", "v"), "most": ("max", "v")}, group=group)
+        assert got.columns == [*df.columns, "total", "most"]
+        found = {r.id: (r.total, r.most) for r in got.collect()}
+        seen = {}
+        for grp, i, v in rows:
+            before = seen.setdefault(grp if group else 0, [])
+            assert found[i] == ((sum(before), max(before)) if before else (None, None))
+            if v is not None:
+                before.append(v)
+        assert len(found) == len(rows)

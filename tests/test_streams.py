@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from data_paths import data_dir
 from emporium.operators import arrivals, envelope, profiles
 from emporium.plans import streams
-from emporium.schemas import SILVER_COLUMNS
 from emporium.sources import tables
-from emporium.streaming import backfill
+from emporium.streaming import backfill, gold_refresh
 from emporium.streaming.medallion import read_layer_table, run_medallion
 from emporium.workspace import run_folder
 
@@ -33,9 +32,8 @@ def test_silver_stream_within_watermark_bounds(spark, medallion):
     silver = read_layer_table(spark, medallion, "silver")
     messages = tables.read_messages(spark, data_dir(SCALE))
     batch = envelope.silver_events(messages)
-    valid = envelope.valid_events(messages)
-    late_ids = arrivals.late_arrivals(valid).select("record_id")
-    required = valid.join(late_ids, "record_id", "left_anti").select(*SILVER_COLUMNS).distinct()
+    required = arrivals.required_events(messages)
+    assert 0 < required.count() < batch.count() and required.exceptAll(batch).count() == 0
     assert silver.count() == silver.distinct().count()
     assert silver.exceptAll(batch).count() == 0
     assert required.exceptAll(silver).count() == 0
@@ -114,14 +112,60 @@ def test_backfill_completes_a_streamed_table(spark, medallion, monkeypatch):
     assert read_layer_table(spark, medallion, "silver").count() == before
 
 
+def same(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_gold_refresh_counts_each_merge_once(spark, monkeypatch):
+    messages = tables.read_messages(spark, data_dir(SCALE))
+    root = run_folder(spark, "gold-refresh-test")
+    silver, gold = f"{root}/silver", f"{root}/gold"
+    parts = [messages.where(F.col("record_id") % 3 <= k) for k in range(3)]
+    backfill.create_silver(envelope.silver_events(parts[0]), silver)
+    gold_refresh.create_gold(spark, silver, gold)
+    assert gold_refresh.refresh_gold(spark, silver, gold).isEmpty()
+
+    counts = [profiles.gold_minute_counts(envelope.silver_events(part)) for part in parts]
+    assert same(gold_refresh.read_gold_table(spark, gold), counts[0])
+    for part in parts[1:]:  # both merges wait for one refresh
+        assert backfill.merge_into_silver(spark, envelope.silver_events(part), silver) > 0
+
+    def fail(*_):
+        raise OSError("made-up failure before publishing")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(backfill, "publish", fail)
+        with pytest.raises(OSError):
+            gold_refresh.refresh_gold(spark, silver, gold)
+    assert same(gold_refresh.read_gold_table(spark, gold), counts[0])
+
+    changed = gold_refresh.refresh_gold(spark, silver, gold)
+    assert same(gold_refresh.read_gold_table(spark, gold), counts[2])
+    before = counts[0].select("window_start", F.col("event_count").alias("n"))
+    expected = counts[2].join(before, "window_start", "left").withColumn("previous_count", F.coalesce("n", F.lit(0)))
+    expected = expected.where("event_count > previous_count").select(*changed.columns)
+    assert not changed.isEmpty() and same(changed, expected)
+    assert gold_refresh.refresh_gold(spark, silver, gold).isEmpty()
+
+
+def test_gold_stream_takes_merged_rows(spark, medallion):
+    """A streamed Gold table gets the rows that a backfill adds to streamed Silver."""
+    silver, gold = medallion.table("silver"), medallion.table("gold")
+    backfill.merge_into_silver(spark, envelope.silver_events(tables.read_messages(spark, data_dir(SCALE))), silver)
+    streamed = gold_refresh.read_gold_table(spark, gold).agg(F.sum("event_count")).first()[0]
+    changed = gold_refresh.refresh_gold(spark, silver, gold)
+    added = changed.agg(F.sum(F.col("event_count") - F.col("previous_count"))).first()[0]
+    merged = backfill.read_silver_table(spark, silver).count() - read_layer_table(spark, medallion, "silver").count()
+    assert added == merged > 0
+    assert gold_refresh.read_gold_table(spark, gold).agg(F.sum("event_count")).first()[0] == streamed + merged
+
+
 def test_silver_stream_bounds_on_odd_tables(spark):
     folder = data_dir("odd")
     silver = streams.silver_stream(spark, folder)
     messages = tables.read_messages(spark, folder)
     batch = envelope.silver_events(messages)
-    valid = envelope.valid_events(messages)
-    required = valid.join(arrivals.late_arrivals(valid).select("record_id"), "record_id", "left_anti")
-    required = required.select(*SILVER_COLUMNS).distinct()
+    required = arrivals.required_events(messages)
     assert silver.count() == silver.distinct().count()
     assert silver.exceptAll(batch).count() == 0
     assert required.exceptAll(silver).count() == 0
