@@ -41,7 +41,7 @@ def parse_message(value: Column | str) -> Column:
     """The message text and an end mark as a VARIANT list; null when that is not valid JSON.
 
     The parser stops after one value and ignores what follows it. Inside a
-    list, text after the message is an error or moves the end mark.
+    list, text after the message is an error or adds values before the end mark.
     """
     v = F.col(value) if isinstance(value, str) else value
     return F.try_parse_json(F.concat(F.lit("["), v, F.lit(f',"{_END}"]')))
@@ -49,7 +49,8 @@ def parse_message(value: Column | str) -> Column:
 
 def whole_message(listed: Column) -> Column:
     """The message out of :func:`parse_message`; null when other text followed it."""
-    alone = (F.try_variant_get(listed, "$[1]", "string") == F.lit(_END)) & F.try_variant_get(listed, "$[2]", "string").isNull()
+    # A JSON null in third place is a value too, which only a missing place is not.
+    alone = (F.try_variant_get(listed, "$[1]", "string") == F.lit(_END)) & F.try_variant_get(listed, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
@@ -79,10 +80,17 @@ def text_field(msg: Column, *names: str) -> Column:
 
 
 def id_field(msg: Column, *names: str) -> Column:
-    """A field as text when it is a JSON string or number; a number becomes its decimal digits."""
-    digits = F.regexp_replace(number_field(msg, *names, type_="decimal(38,10)").cast("string"), r"\.?0+$", "")
-    whole = integer_field(msg, *names, type_="bigint").cast("string")
-    return F.coalesce(text_field(msg, *names), whole, digits)
+    """A field as text when it is a JSON string or number; a number becomes its decimal digits.
+
+    Numbers of up to 38 digits are exact. Longer ones, and those written with
+    an exponent, have the digits of the nearest double.
+    """
+    path = _path(*names)
+    kind, text = _json_type(msg, path), _get(msg, path, "string")
+    as_written = kind.isin("STRING", "BIGINT") | kind.startswith("DECIMAL")
+    fraction = F.regexp_replace(_get(msg, path, "decimal(38,10)").cast("string"), r"\.?0+$", "")
+    large = _get(msg, path, "decimal(38,0)").cast("string")
+    return F.when(as_written, text).when(kind == F.lit("DOUBLE"), F.coalesce(fraction, large, text))
 
 
 def integer_field(msg: Column, *names: str, type_: str = "int") -> Column:

@@ -7,7 +7,10 @@ frames alike; none of them triggers a Spark action.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions import messages as M
@@ -26,6 +29,8 @@ PARSED_COLUMNS = [
     "price",
 ]
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # Reasons a landed record is kept out of Silver, in the order they are tested.
 REJECT_REASONS = [
     ("not_json", "parse_ok"),
@@ -61,6 +66,23 @@ def encode_envelope(lines: DataFrame) -> DataFrame:
     return lines.withColumn("value", F.to_json(envelope, {"ignoreNullFields": "false"}))
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """JSON parsers in frames built here accept an object that repeats a key, and take its last value.
+
+    A frame keeps the setting it was built with, so the session's own is put back at once.
+    """
+    before = spark.conf.get(REPEATED_KEYS, None)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(REPEATED_KEYS)
+        else:
+            spark.conf.set(REPEATED_KEYS, before)
+
+
 def parse_envelope(bronze: DataFrame, with_country: bool = False) -> DataFrame:
     """Parse the ``value`` of each landed record into typed event columns.
 
@@ -73,7 +95,8 @@ def parse_envelope(bronze: DataFrame, with_country: bool = False) -> DataFrame:
     # into every later predicate on a parsed field (the Silver filters) and
     # push those predicates below the scan's repartition, parsing each
     # message once per predicate in fewer tasks.
-    listed = bronze.select("*", F.inline(F.array(F.struct(M.parse_message("value").alias("_listed")))))
+    with repeated_keys_allowed(bronze.sparkSession):
+        listed = bronze.select("*", F.inline(F.array(F.struct(M.parse_message("value").alias("_listed")))))
     parsed = listed.select("*", F.inline(F.array(F.struct(M.whole_message(F.col("_listed")).alias("_msg"))))).drop("_listed")
     m = F.col("_msg")
     cols: dict[str, Column] = {"parse_ok": M.is_object("value", m)}

@@ -66,6 +66,31 @@ def test_field_typing_rules(spark):
     assert rows[6].price is None and rows[7].price is None
 
 
+def test_repeated_keys_and_what_follows_a_message(spark):
+    body = message()
+    values = [
+        body[:-1] + ', "kullanici_id": "8"}',    # the last of repeated keys counts
+        body + ',"end",null',                    # more than one value
+        body + ',"end"',
+        body + " \n",
+        body + "x",
+    ]
+    rows = parsed(spark, values)
+    assert [rows[i].parse_ok for i in range(5)] == [True, False, False, True, False]
+    assert rows[0].user_id == "8" and rows[3].user_id == "7"
+    assert envelope.silver_events(bronze(spark, values)).count() == 2
+
+
+def test_numeric_users_keep_their_digits(spark):
+    # Numbers as text, to write them into the message as they are.
+    numbers = {
+        "123456789012345678901234567890123": None, "0.000000000001": None, "-12": None, "12.50": "12.5", "6.0": "6", "100": None,
+        "1e3": "1000", "1E30": "1" + "0" * 30, "2.5e1": "25",
+    }
+    rows = parsed(spark, [message().replace('"7"', number) for number in numbers])
+    assert [rows[i].user_id for i in range(len(numbers))] == [digits or number for number, digits in numbers.items()]
+
+
 def test_lower_case_key_is_absent(spark):
     body = json.loads(message())
     body["raw_data"]["quantity"] = body["raw_data"].pop("Quantity")
