@@ -19,9 +19,6 @@ ORDER = 3
 SAMPLE_DOCS = 1000
 # Different bytes that the model tells apart; rarer ones are one symbol.
 SYMBOLS = 40
-# Languages times contexts that the frozen table may hold; with more
-# languages, contexts are a byte shorter.
-TABLE_CELLS = 40_000_000
 
 # A-Z count as a-z; all other ASCII characters are one gap between words.
 FOLD = np.arange(256, dtype=np.uint8)
@@ -37,7 +34,6 @@ class LanguageModel:
 
     languages: list[str]
     symbols: np.ndarray  # byte to symbol
-    order: int
     bits: np.ndarray
 
     def code_lengths(self, column: pa.Array) -> np.ndarray:
@@ -51,7 +47,7 @@ class LanguageModel:
             starts = offsets[:-1][np.diff(offsets) > 0]
             now = self.symbols[data].astype(np.int32)
             cell = now.copy()
-            for back in range(1, self.order + 1):
+            for back in range(1, ORDER + 1):
                 before = np.full(len(now), gap, np.int32)
                 before[back:] = now[:-back]
                 for k in range(back):  # a text begins after a gap, not after the text before it
@@ -65,6 +61,9 @@ class LanguageModel:
         return out
 
 
+NO_LANGUAGE = LanguageModel([], np.zeros(256, np.uint8), np.zeros((1, 0), np.float16))
+
+
 def _count_grams(order: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,26 +97,26 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, symbols
     the model is one table.
 
     Learns from about ``sample_docs`` documents per language, chosen by a hash
-    of their id. Rows without text or language teach nothing.
+    of their id. Rows without text or language teach nothing, and without
+    others the model knows no language. The table takes about 5 MB per language.
     """
     known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     # One row per language, of which the model holds far more.
     sizes = known.groupBy("lang").count().collect()
     if not sizes:
-        raise ValueError("no labelled document to learn a language from")
+        return NO_LANGUAGE
     share = F.element_at(F.create_map(*[F.lit(x) for lang, docs in sizes for x in (lang, sample_docs / docs)]), F.col("lang"))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) < share)
     grams = sample.select("text", "lang").mapInArrow(_count_grams(ORDER), "lang string, gram bigint, n bigint")
     # Bounded by the sample, not by the corpus.
     counted = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     if not counted.num_rows:
-        raise ValueError("the labelled documents have no text to learn from")
+        return NO_LANGUAGE
 
     langs = np.array(counted["lang"].to_pylist())
     gram = counted["gram"].to_numpy().astype(np.int64)
     n = counted["n"].to_numpy().astype(np.float64)
     languages = sorted(set(langs))
-    order = next(k for k in range(ORDER, 0, -1) if k == 1 or len(languages) * symbols ** (k + 1) <= TABLE_CELLS)
 
     seen = np.bincount(gram & 255, weights=n, minlength=256)
     seen[GAP] = np.inf  # always a symbol of its own
@@ -126,13 +125,13 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, symbols
     of_folded[common] = np.arange(len(common))
     width = len(common) + 1
 
-    cells = sum(of_folded[gram >> 8 * back & 255] * width**back for back in range(order + 1))
-    bits = np.empty((width ** (order + 1), len(languages)), np.float16)
+    cells = sum(of_folded[gram >> 8 * back & 255] * width**back for back in range(ORDER + 1))
+    bits = np.empty((width ** (ORDER + 1), len(languages)), np.float16)
     for i, lang in enumerate(languages):
         own = langs == lang
         counts = np.bincount(cells[own], weights=n[own], minlength=len(bits)).astype(np.float32)
-        bits[:, i] = _code_lengths(counts.reshape((width,) * (order + 1))).ravel()
-    return LanguageModel(languages, of_folded[FOLD].astype(np.uint8), order, bits)
+        bits[:, i] = _code_lengths(counts.reshape((width,) * (ORDER + 1))).ravel()
+    return LanguageModel(languages, of_folded[FOLD].astype(np.uint8), bits)
 
 
 def _code_lengths(counts: np.ndarray) -> np.ndarray:
@@ -153,11 +152,13 @@ def has_letter(text: Column) -> Column:
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, the language in which the text is shortest, and ``score``, its probability.
 
-    The whole text counts. Where the text is null or has no letter, the
-    language is ``und`` and the score 0. Columns of ``docs`` with the new names
+    The whole text counts. Where the text is null or has no letter, or the
+    model knows no language, the language is ``und`` and the score 0. Columns of ``docs`` with the new names
     are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.symbols, model.order, model.bits))
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.symbols, model.bits))
     schema = docs.select("text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).drop("text").schema
 
     @F.arrow_udf(schema)

@@ -204,15 +204,30 @@ def possible_links(texts: DataFrame) -> DataFrame:
 
     rare = materialize(texts.select("node", "class", "elements").mapInArrow(
         rarest, "element bigint, place bigint, size bigint, node binary, class binary"), "rare")
-    larger = rare.select("element", *[F.col(c).alias(f"{c}_b") for c in ("place", "size", "node", "class")])
-    # The smaller text of a pair has the common element even earlier.
-    smaller = rare.where(F.col("size") - F.col("place") >= 2 * SHARED * F.col("size") - 1e-6)
     left = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
     may = (F.col("size") <= F.col("size_b")) & (left >= SHARED * (F.col("size") + F.col("size_b")) - 1e-6)
-    return smaller.join(larger, "element").where((F.col("class") != F.col("class_b")) & may).select(
+    return meetings(rare).where((F.col("class") != F.col("class_b")) & may).select(
         F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
 
+def meetings(rare: DataFrame) -> DataFrame:
+    """Rows of ``rare`` (``element``, ``place``, ``size``, ``node``, ``class``) paired with those of larger texts that have the same element.
+
+    Each element has a main class, with most of its texts. Two texts of
+    different classes are not both of the main one, so those of the main class
+    only meet the others. However large a class of copies is, its texts don't meet each other.
+    """
+    per_class = rare.groupBy("element", "class").agg(F.count("*").alias("texts"))
+    mains = per_class.groupBy("element").agg(F.max_by("class", F.struct("texts", "class")).alias("main"), F.count("*").alias("classes"))
+    known = rare.join(mains.where("classes > 1").drop("classes"), "element").withColumn("is_main", F.col("class") == F.col("main"))
+    known = materialize(known.drop("main"), "rare")
+    larger = known.select("element", *[F.col(c).alias(f"{c}_b") for c in ("place", "size", "node", "class", "is_main")])
+    # The smaller text of a pair has the common element even earlier.
+    smaller = known.where(F.col("size") - F.col("place") >= 2 * SHARED * F.col("size") - 1e-6)
+    return smaller.where("not is_main").join(larger, "element").unionByName(
+        smaller.where("is_main").join(larger.where("not is_main_b"), "element"))
+
+
 def _similar_pairs(pairs: DataFrame, elements: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose ``elements`` are similar, stored."""
     compared = pairs.join(elements.select(F.col("node").alias("a"), F.col("elements").alias("of_a")), "a").join(

@@ -143,6 +143,20 @@ def test_possible_links_leave_out_no_similar_pair(table):
     assert want and want <= got
 
 
+def test_texts_of_one_class_do_not_meet(table):
+    """Twice as many copies make about twice as many meetings, not four times, and none is lost."""
+    def meet(copies):
+        rows = [(1, 0, 100, b"c%d" % n, b"copies") for n in range(copies)] + [(1, 0, 100, b"x", b"x"), (1, 0, 100, b"y", b"y")]
+        rows += [(2, 1, 100, b"c%d" % n, b"copies") for n in range(copies)]  # an element of no other class
+        rare = table(rows, "element bigint, place bigint, size bigint, node binary, class binary")
+        found = near_dups.meetings(rare).where("class != class_b").collect()
+        pairs = {tuple(sorted((bytes(r.node), bytes(r.node_b)))) for r in found}
+        assert pairs == {tuple(sorted((b"c%d" % n, other))) for n in range(copies) for other in (b"x", b"y")} | {(b"x", b"y")}
+        return near_dups.meetings(rare).count()
+
+    assert meet(400) < 2.2 * meet(200)
+
+
 def test_chains_are_one_class(spark):
     links = spark.createDataFrame([(f"{i:03d}", f"{i + 1:03d}") for i in range(40)] + [("x", "y")], "a string, b string")
     got = {r["node"]: r["class"] for r in near_dups.classes(links).collect()}
