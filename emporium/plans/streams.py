@@ -21,6 +21,7 @@ from emporium.plans.ingest import VALID_EVENTS_SQL
 from emporium.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 from emporium.sources import landing, tables
 from emporium.streaming import backfill, gold_refresh
+from emporium.streaming.compaction import ROWS_PER_FILE
 from emporium.streaming.medallion import MedallionPaths, read_layer_table, run_medallion
 from emporium.workspace import run_folder
 
@@ -106,6 +107,13 @@ def gold_backfill_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_refresh.refresh_gold(spark, silver, gold)
 
 
+def silver_compaction_job(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Stream Silver, merge in what came too late for the stream, and compact the files of every date."""
+    path = replay_medallion(spark, data_dir, ("bronze", "silver")).table("silver")
+    backfill.merge_into_silver(spark, envelope.silver_events(tables.read_messages(spark, data_dir)), path)
+    return backfill.compact_silver(spark, path, rows_per_file)
+
+
 def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver from early arrivals, then merge every record in, insert-only."""
     messages = tables.read_messages(spark, data_dir)

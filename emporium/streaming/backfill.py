@@ -19,9 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators.frames import union_all
 from emporium.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from emporium.sources import layers
+from emporium.streaming import compaction
 from emporium.workspace import materialize
 
 
@@ -46,8 +46,19 @@ def create_silver(silver: DataFrame, path: str) -> None:
 
 
 def read_silver_table(spark: SparkSession, path: str) -> DataFrame:
-    """Silver with all rows merged into it so far."""
-    return union_all([layers.read_silver(spark, part) for part in (path, *published_merges(spark, path).values())])
+    """Silver with all rows merged into it so far, from compacted files where there are some."""
+    layers.read_silver(spark, path)  # a missing table raises
+    return compaction.read_current(spark, path, table_parts(spark, path))
+
+
+def table_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the table's rows as they were written: its own, and one per merge."""
+    return [path, *published_merges(spark, path).values()]
+
+
+def compact_silver(spark: SparkSession, path: str, rows_per_file: int = compaction.ROWS_PER_FILE) -> DataFrame:
+    """Merge the table's files, streamed and merged alike, into few per event date; see :mod:`emporium.streaming.compaction`."""
+    return compaction.compact(spark, path, table_parts(spark, path), rows_per_file)
 
 
 def new_rows(candidates: DataFrame, existing: DataFrame, keys: list[str] = SILVER_COLUMNS) -> DataFrame:

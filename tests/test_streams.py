@@ -1,15 +1,17 @@
 """Streaming layers: Bronze is exact, Silver and Gold stay within the watermark
 bounds, restarts add nothing, and the Silver backfill is insert-only."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from data_paths import data_dir
 from emporium.operators import arrivals, envelope, profiles
 from emporium.plans import streams
-from emporium.sources import tables
-from emporium.streaming import backfill, gold_refresh
-from emporium.streaming.medallion import read_layer_table, run_medallion
+from emporium.sources import landing, tables
+from emporium.streaming import backfill, compaction, gold_refresh
+from emporium.streaming.medallion import MedallionPaths, read_layer_table, run_medallion
 from emporium.workspace import run_folder
 
 SCALE = "sf0.001"
@@ -160,6 +162,42 @@ def test_gold_stream_takes_merged_rows(spark, medallion):
     assert gold_refresh.read_gold_table(spark, gold).agg(F.sum("event_count")).first()[0] == streamed + merged
 
 
+def test_compaction_keeps_rows_and_streams(spark, monkeypatch):
+    messages = tables.read_messages(spark, data_dir(SCALE))
+    batch = envelope.silver_events(messages)
+    paths = MedallionPaths(run_folder(spark, "compaction-test"))
+    silver, report = paths.table("silver"), None
+    for k, _ in enumerate(landing.replay_by_arrival(messages, paths.table("landing"), slices=3)):
+        run_medallion(spark, paths.table("landing"), paths)
+        if k == 1:  # between two runs of the streams
+            late = batch.where(F.col("event_date") < "2025-09-20")
+            backfill.merge_into_silver(spark, late, silver)
+            before = backfill.read_silver_table(spark, silver)
+            rows = before.collect()
+
+            def fail(*_):
+                raise OSError("made-up failure before new files are shown")
+
+            with monkeypatch.context() as patched:
+                patched.setattr(compaction.uuid, "uuid4", fail)
+                with pytest.raises(OSError):
+                    backfill.compact_silver(spark, silver, 10)
+            report = {r.event_date: r for r in backfill.compact_silver(spark, silver, 10).collect()}
+            after = backfill.read_silver_table(spark, silver).collect()
+            assert Counter(after) == Counter(rows) == Counter(before.collect())  # who had listed the old files still reads them
+            assert all(r.files_after == -(-r.row_count // 10) for r in report.values())
+            assert any(r.files_before != r.files_after for r in report.values())
+            again = backfill.compact_silver(spark, silver, 10).collect()
+            assert all(r.files_before == r.files_after == report[r.event_date].files_after for r in again)
+    assert backfill.read_silver_table(spark, silver).count() > len(rows)
+    backfill.merge_into_silver(spark, batch, silver)
+    assert {r.files_after for r in backfill.compact_silver(spark, silver).collect()} == {1}
+    assert same(backfill.read_silver_table(spark, silver), batch)
+    streamed = read_layer_table(spark, paths, "silver")
+    gold = read_layer_table(spark, paths, "gold").select("window_start", "event_count")
+    assert gold.count() > 0 and gold.exceptAll(profiles.gold_minute_counts(streamed).select(*gold.columns)).isEmpty()
+
+
 def test_silver_stream_bounds_on_odd_tables(spark):
     folder = data_dir("odd")
     silver = streams.silver_stream(spark, folder)
