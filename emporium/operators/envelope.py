@@ -1,8 +1,9 @@
 """Message envelopes: encode retail lines as messages, parse landed messages
 into typed events, and apply the Silver rules (filter and deduplicate).
 
-All functions are DataFrame-to-DataFrame and work on batch and streaming
-frames alike; none of them triggers a Spark action.
+All functions are DataFrame-to-DataFrame. Except for ``landing_outcomes``, which
+stores its counts, they work on batch and streaming frames alike and trigger
+no Spark action.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions import messages as M
 from emporium.functions.timecols import format_utc_millis, utc_date
 from emporium.schemas import AMOUNT_TYPE, REQUIRED_COLUMNS, SILVER_COLUMNS
+from emporium.workspace import materialize
 
 PARSED_COLUMNS = [
     "event_ts",
@@ -197,22 +199,26 @@ def landing_records(messages: DataFrame, user: str, sent_at: str, topic: str = "
 
 
 def landing_outcomes(bronze: DataFrame) -> DataFrame:
-    """What became of each landed record: ``accepted``, ``repeat`` or a reject reason.
+    """What became of the landed records of each UTC day: ``arrival_date``, ``outcome`` and ``records``.
 
-    A valid record is ``accepted`` when it is the first, in arrival order
-    (``arrival_ts``, then ``record_id``), to produce its Silver row, and a
-    ``repeat`` otherwise. Invalid records carry the first rule they break.
-    One window assigns the order; rejected records are keyed by their own
-    id there, so records whose fields are all null never form one group.
+    Of the records that give the same Silver row, the first to land is
+    ``accepted`` and the others are each a ``repeat``. Invalid records carry the
+    first rule they break. Records are counted per row and day before they
+    meet, so a message sent again and again is no more work than any other.
     """
     parsed = with_reject_reason(parse_envelope(bronze))
-    silver = to_silver_columns(parsed, extra=["record_id", "arrival_ts", "reason"])
-    valid = F.col("reason").isNull()
-    keys = [F.when(valid, F.col(c)) for c in SILVER_COLUMNS] + [F.when(~valid, F.col("record_id"))]
-    first = Window.partitionBy(*keys).orderBy("arrival_ts", "record_id")
-    outcome = (
-        F.when(~valid, F.col("reason"))
-        .when(F.row_number().over(first) == 1, F.lit("accepted"))
-        .otherwise(F.lit("repeat"))
-    )
-    return silver.select("record_id", "arrival_ts", outcome.alias("outcome"))
+    silver = to_silver_columns(parsed, extra=[utc_date("arrival_ts").alias("arrival_date"), "reason"])
+    keys = [F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in SILVER_COLUMNS]
+    per_row = silver.groupBy("arrival_date", "reason", *keys).agg(F.count("*").alias("records"))
+    per_row = materialize(per_row, "landed-rows")
+    valid = per_row.where("reason is null")
+    accepted = valid.groupBy(*SILVER_COLUMNS).agg(F.min("arrival_date").alias("arrival_date")).groupBy("arrival_date").agg(
+        F.count("*").alias("accepted"))
+    landed = valid.groupBy("arrival_date").agg(F.sum("records").alias("landed"))
+    first = F.coalesce("accepted", F.lit(0))
+    outcomes = F.inline(F.array(
+        F.struct(F.lit("accepted").alias("outcome"), first.alias("records")),
+        F.struct(F.lit("repeat").alias("outcome"), (F.col("landed") - first).alias("records"))))
+    rejected = per_row.where("reason is not null").groupBy("arrival_date", F.col("reason").alias("outcome")).agg(
+        F.sum("records").alias("records"))
+    return landed.join(accepted, "arrival_date", "left").select("arrival_date", outcomes).where("records > 0").unionByName(rejected)

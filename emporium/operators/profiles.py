@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emporium.functions.stats import bin_edges, equal_width_bin
 from emporium.functions.timecols import utc_date, utc_hour_of_day, utc_hour_start
 from emporium.operators.scans import broadcast_if_small
+from emporium.workspace import materialize
 
 HISTOGRAM_BINS = 20
 QUANTILE_PROBABILITIES = (0.5, 0.9, 0.99)
@@ -51,6 +52,24 @@ def hourly_traffic(events: DataFrame, by: list[str] | None = None) -> DataFrame:
     return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("event_count"))
 
 
+def traffic_tables(events: DataFrame) -> dict[str, DataFrame]:
+    """The traffic and event-type profiles, all from one count by hour and event type.
+
+    That count is stored, with at most one row per hour and type, so the
+    events are read once for the four tables.
+    """
+    counted = materialize(hourly_traffic(events, by=["event_type"]), "traffic")
+    total = F.sum("event_count").alias("event_count")
+    by_type = counted.groupBy("event_type").agg(total)
+    everything = counted.agg(total).first()[0]
+    return {
+        "hourly_traffic": counted.groupBy("hour_start").agg(total),
+        "hour_of_day_traffic": counted.groupBy(utc_hour_of_day("hour_start").alias("hour_of_day")).agg(total),
+        "daily_traffic": counted.groupBy(utc_date("hour_start").alias("event_date")).agg(total),
+        "event_type_distribution": by_type.withColumn("share", F.col("event_count") / F.lit(everything)),
+    }
+
+
 def hour_of_day_traffic(events: DataFrame) -> DataFrame:
     """Event count per UTC hour of day, 0 to 23, across all days."""
     return events.groupBy(utc_hour_of_day("event_ts").alias("hour_of_day")).agg(

@@ -10,9 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from emporium.functions.timecols import utc_date
 from emporium.operators import arrivals, envelope
 from emporium.sources import landing, retail_csv, tables
 from emporium.workspace import run_folder
@@ -235,6 +233,4 @@ def retail_lines_to_messages(spark: SparkSession, data_dir: str,
 def landing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC arrival day: records accepted into Silver, re-sent repeats and
     rejects by reason. Counts add up to the landed records of the day."""
-    outcomes = envelope.landing_outcomes(tables.read_messages(spark, data_dir))
-    return outcomes.groupBy(utc_date("arrival_ts").alias("arrival_date"), "outcome").agg(
-        F.count(F.lit(1)).alias("records"))
+    return envelope.landing_outcomes(tables.read_messages(spark, data_dir))

@@ -199,23 +199,17 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.approx_activity_quantiles(silver(spark, data_dir))
 
 
-PROFILES = {
-    "basic_stats": profiles.basic_stats,
-    "missing_values": lambda s: profiles.missing_values(s, SILVER_COLUMNS),
-    "hourly_traffic": profiles.hourly_traffic,
-    "hour_of_day_traffic": profiles.hour_of_day_traffic,
-    "daily_traffic": profiles.daily_traffic,
-    "event_type_distribution": profiles.event_type_distribution,
-    "user_activity_histogram": profiles.user_activity_histogram,
-}
-
-
 def write_profiles(silver_table: DataFrame, root: str) -> dict[str, str]:
     """Write every profile of ``silver_table`` as a table under ``root``; return the paths."""
-    paths = {}
-    for name, build in PROFILES.items():
-        paths[name] = f"{root}/{name}"
-        tables.write_table(build(silver_table), paths[name])
+    found = {
+        "basic_stats": profiles.basic_stats(silver_table),
+        "missing_values": profiles.missing_values(silver_table, SILVER_COLUMNS),
+        **profiles.traffic_tables(silver_table),
+        "user_activity_histogram": profiles.user_activity_histogram(silver_table),
+    }
+    paths = {name: f"{root}/{name}" for name in found}
+    for name, table in found.items():
+        tables.write_table(table, paths[name])
     return paths
 
 

@@ -161,7 +161,7 @@ def test_encode_then_parse_round_trip(spark):
 def test_landing_outcomes_account_for_every_record(spark):
     df = tables.read_messages(spark, data_dir("odd"))
     outcomes = envelope.landing_outcomes(df)
-    counts = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
+    counts = {r.outcome: r.n for r in outcomes.groupBy("outcome").agg(F.sum("records").alias("n")).collect()}
     assert sum(counts.values()) == df.count()
     assert counts["accepted"] == envelope.silver_events(df).count()
     assert counts["repeat"] > 0 and counts["not_json"] > 0

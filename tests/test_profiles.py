@@ -74,3 +74,12 @@ def test_retail_missing_values_counts_every_line(spark):
     assert [r.column_name for r in rows] == lines.columns
     assert next(r for r in rows if r.column_name == "customer_id").null_count == lines.where(
         F.col("customer_id").isNull()).count()
+
+
+def test_traffic_tables_equal_the_single_profiles(spark):
+    events = silver(spark, "odd")
+    for name, table in profiles.traffic_tables(events).items():
+        single = getattr(profiles, name)(events)
+        assert table.columns == single.columns
+        assert sorted(map(tuple, table.collect())) == sorted(map(tuple, single.collect())), name
+    assert all(table.isEmpty() for table in profiles.traffic_tables(events.limit(0)).values())
