@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import envelope, profiles, sessions
+from emporium.operators import baskets, envelope, profiles, sessions
 from emporium.operators.frames import union_all
 from emporium.plans.ingest import SILVER_EVENTS_SQL
 from emporium.schemas import RETAIL_LINE_SCHEMA, SILVER_COLUMNS
@@ -129,6 +129,27 @@ GROUP BY user_id, session
 """
 
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH sold AS (SELECT DISTINCT invoice, stock_code FROM retail_lines WHERE quantity > 0),
+n AS (SELECT COUNT(DISTINCT invoice) AS total FROM sold),
+held AS (SELECT stock_code, COUNT(*) AS c FROM sold GROUP BY stock_code),
+pairs AS (
+  SELECT a.stock_code AS item_a, b.stock_code AS item_b, COUNT(*) AS together
+  FROM sold a JOIN sold b ON a.invoice = b.invoice AND a.stock_code <> b.stock_code
+  GROUP BY 1, 2
+)
+SELECT item_a, item_b, CAST(together AS BIGINT) AS baskets, together / total AS support,
+       together / a.c AS confidence, (together / a.c) / (b.c / total) AS lift
+FROM pairs, n, held a, held b
+WHERE a.stock_code = item_a AND b.stock_code = item_b AND together / total >= CAST(0.01 AS DOUBLE)
+"""
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_support: float = baskets.MIN_SUPPORT) -> DataFrame:
+    """Pairs of products that are often on one invoice, and how far that exceeds chance."""
+    return baskets.bought_together(tables.retail_lines(spark, data_dir), min_support)
+
+
 def customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits, ended by half an hour without an event."""
     return sessions.user_sessions(silver(spark, data_dir))

@@ -42,6 +42,7 @@ CASES = [
     (profiling, "gold_minute_counts", "GOLD_MINUTE_COUNTS_SQL"),
     (profiling, "gold_minute_counts_by_type", "GOLD_MINUTE_COUNTS_BY_TYPE_SQL"),
     (profiling, "customer_sessions", "CUSTOMER_SESSIONS_SQL"),
+    (profiling, "products_bought_together", "PRODUCTS_BOUGHT_TOGETHER_SQL"),
     (tracking, "regression_metrics", "REGRESSION_METRICS_SQL"),
     (tracking, "residuals", "RESIDUALS_SQL"),
     (tracking, "identity_line", "IDENTITY_LINE_SQL"),
