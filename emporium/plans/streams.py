@@ -25,9 +25,8 @@ from emporium.streaming.compaction import ROWS_PER_FILE
 from emporium.streaming.medallion import MedallionPaths, read_layer_table, run_medallion
 from emporium.workspace import run_folder
 
-# Arrival ranges the landing table is replayed in, and the Bronze cap per trigger (files).
+# Arrival ranges that the landing table is replayed in, at least; large tables take more.
 REPLAY_SLICES = 4
-BRONZE_FILES_PER_TRIGGER = 4
 # Bronze holds every landed record unchanged (DuckDB over the input tables).
 BRONZE_INGEST_SQL = "SELECT record_id, source, arrival_ts, value FROM event_messages"
 
@@ -58,8 +57,7 @@ def replay_medallion(spark: SparkSession, data_dir: str, layers: tuple[str, ...]
     paths = MedallionPaths(run_folder(spark, "medallion"))
     landing_dir = paths.table("landing")
     for _ in landing.replay_by_arrival(messages, landing_dir, slices):
-        run_medallion(spark, landing_dir, paths, max_per_trigger=BRONZE_FILES_PER_TRIGGER,
-                      layers=layers, gold_by=gold_by)
+        run_medallion(spark, landing_dir, paths, layers=layers, gold_by=gold_by)
     return paths
 
 

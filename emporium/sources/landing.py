@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 from emporium.schemas import BRONZE_SCHEMA
 from emporium.sources.tables import spread
 
+# Most records that a replay lands at a time, and so about the most that a stream behind it takes in one micro-batch.
+RECORDS_PER_PUBLISH = 50_000_000
+
 
 def publish_messages(messages: DataFrame, target: str, fmt: str = "text",
                      max_records_per_file: int | None = None, **options: str) -> None:
@@ -95,17 +98,17 @@ def arrival_slices(messages: DataFrame, slices: int, column: str = "arrival_ts")
 
 
 def replay_by_arrival(messages: DataFrame, target: str, slices: int = 4, fmt: str = "parquet",
-                      column: str = "arrival_ts"):
+                      column: str = "arrival_ts", most_records: int = RECORDS_PER_PUBLISH):
     """Re-land stored records into a landing folder in arrival order.
 
-    The records are cut into ``slices`` consecutive arrival ranges and each
-    range is appended as its own publish, oldest first, so a file stream
+    The records are cut into ``slices`` consecutive arrival ranges, or more if
+    a range would hold over ``most_records``, and each range is appended as its own publish, oldest first, so a file stream
     reading ``target`` meets them in arrival order. Each publish is spread
     over at least as many files as the cluster has cores. Yields after each
     publish, so callers can let their streams catch up in between, as they
     would while a producer is landing data.
     """
-    bounds = arrival_slices(messages, slices, column)
+    bounds = arrival_slices(messages, max(slices, -(-messages.count() // most_records)), column)
     edges = [None, *bounds, None]
     for lo, hi in zip(edges[:-1], edges[1:]):
         part = messages

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from emporium.operators.frames import union_all
 from emporium.operators.scans import running_before
 from emporium.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from emporium.workspace import path_exists
 
 ROWS_PER_FILE = 1_000_000
 # Where a compacted file lies below the folder of its table: its date, and the compaction that wrote it.
@@ -33,11 +34,6 @@ def _folders(path: str) -> tuple[str, str]:
     return f"{path.rstrip('/')}-compacted", f"{path.rstrip('/')}-compacted-lists"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-
-
 def _files(spark: SparkSession, folder: str) -> list[str]:
     return [unquote(name) for name in spark.read.schema(SILVER_SCHEMA).parquet(folder).inputFiles()]
 
@@ -49,7 +45,7 @@ def current_files(spark: SparkSession, path: str, parts: list[str]) -> dict[str,
     names are what Spark lists for any read of the table.
     """
     compacted, lists = _folders(path)
-    if not _exists(spark, compacted):
+    if not path_exists(spark, compacted):
         return {part: _files(spark, part) for part in parts}
     files = {compacted: _files(spark, compacted)}
     shown = {_COMPACTED.search(name).groups() for name in files[compacted]}
@@ -61,7 +57,7 @@ def current_files(spark: SparkSession, path: str, parts: list[str]) -> dict[str,
 
 def read_current(spark: SparkSession, path: str, parts: list[str]) -> DataFrame:
     """Silver as it is now: compacted dates from their new files, all else from ``parts``."""
-    if not _exists(spark, _folders(path)[0]):
+    if not path_exists(spark, _folders(path)[0]):
         return union_all([spark.read.schema(SILVER_SCHEMA).parquet(part).select(*SILVER_COLUMNS) for part in parts])
     return _read(spark, current_files(spark, path, parts))
 

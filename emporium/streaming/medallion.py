@@ -1,7 +1,7 @@
 """The Bronze, Silver and Gold streaming layers.
 
 * Bronze appends every landed record unchanged, malformed and repeated
-  ones included; a cap per trigger bounds each micro-batch.
+  ones included.
 * Silver parses Bronze with the batch Silver rules, bounds state with a
   10-minute event-time watermark, drops exact repeats within and across
   micro-batches, and writes files partitioned by ``event_date``. Records
@@ -13,12 +13,14 @@ Each layer is its own query with its own checkpoint and a file sink, whose
 commit log makes every micro-batch land whole and exactly once; a
 restarted query resumes from its checkpoint. Layers read the previous
 layer's table root (never its files) as a stream, so only committed
-batches are seen.
+batches are seen. A cap on landing files per trigger bounds the micro-batches
+of all three.
 """
 
 from __future__ import annotations
 
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +30,12 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from emporium.operators import envelope, profiles
 from emporium.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from emporium.sources.landing import read_message_stream
+from emporium.workspace import path_exists
 
 WATERMARK_DELAY = "10 minutes"
 GOLD_WINDOW = "1 minute"
+# A query triggered this seldom takes one micro-batch when it starts, and then only waits.
+ONE_BATCH = "36500 days"
 # State store implementations a stateful layer can keep its state in.
 STATE_STORES = {
     "hdfs": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
@@ -129,6 +134,20 @@ def write_bronze(spark: SparkSession, landing: str, paths: MedallionPaths, fmt:
     return _start(frame, paths.table("bronze"), paths.checkpoint("bronze"), **trigger)
 
 
+def write_bronze_batch(spark: SparkSession, landing: str, paths: MedallionPaths, fmt: str, max_per_trigger: int) -> bool:
+    """Take one micro-batch of at most ``max_per_trigger`` landing files into Bronze; tell whether there was one."""
+    query = write_bronze(spark, landing, paths, fmt=fmt, max_per_trigger=max_per_trigger,
+                         available_now=False, processing_time=ONE_BATCH)
+    try:
+        while query.isActive and query.lastProgress is None:
+            time.sleep(0.05)
+        if query.exception():
+            raise query.exception()
+        return "addBatch" in query.lastProgress.durationMs
+    finally:
+        query.stop()
+
+
 def write_silver(spark: SparkSession, paths: MedallionPaths, delay: str = WATERMARK_DELAY,
                  state_partitions: int | None = None, state_store: str | None = None,
                  **trigger) -> StreamingQuery:
@@ -149,42 +168,60 @@ def write_gold(spark: SparkSession, paths: MedallionPaths, by: list[str] | None
 def run_medallion(spark: SparkSession, landing: str, paths: MedallionPaths, fmt: str = "parquet",
                   max_per_trigger: int | None = None, layers: tuple[str, ...] = ("bronze", "silver", "gold"),
                   gold_by: dict[str, list[str] | None] | None = None,
-                  state_partitions: int | None = None, state_store: str | None = None) -> None:
+                  state_partitions: int | None = None, state_store: str = "rocksdb") -> None:
     """Run the layers in order (Bronze, Silver, Gold) until each has caught up.
 
-    Every query runs with an ``availableNow`` trigger and stops when it has
-    consumed its input; calling this again resumes every layer from its
-    checkpoint, so repeated calls after new data lands never lose or repeat
-    rows. Stateful layers keep their state in ``state_partitions`` partitions
-    (default: one per core) of the ``state_store`` implementation (default:
-    the session's), both fixed when they first start.
+    Every query stops when it has consumed its input; calling this again
+    resumes every layer from its checkpoint, so repeated calls after new data
+    lands never lose or repeat rows. Stateful layers keep their state in
+    ``state_partitions`` partitions (default: one per core) of the
+    ``state_store`` implementation, both fixed when they first start.
+
+    ``max_per_trigger`` bounds the micro-batches of all layers, however much
+    input waits: Bronze takes so many landing files, oldest first, and Silver and Gold
+    catch up with them before it takes more. A cap on Bronze's own files would
+    not do, as the files of one micro-batch are in no order of arrival, and
+    the watermark would pass records that are still to come.
     """
     gold_layers = gold_by if gold_by is not None else {"gold": None}
-    partitions = state_partitions or default_state_partitions(spark)
+    state = {"state_partitions": state_partitions or default_state_partitions(spark), "state_store": state_store}
+
+    def catch_up() -> None:
+        if "silver" in layers:
+            write_silver(spark, paths, **state).awaitTermination()
+        for layer, by in gold_layers.items():
+            if layer in layers:
+                write_gold(spark, paths, by=by, layer=layer, **state).awaitTermination()
+
+    if "bronze" in layers and max_per_trigger:
+        if path_exists(spark, paths.table("bronze")):
+            catch_up()  # with what an interrupted run left
+        while write_bronze_batch(spark, landing, paths, fmt, max_per_trigger):
+            catch_up()
+        return
     if "bronze" in layers:
-        write_bronze(spark, landing, paths, fmt=fmt, max_per_trigger=max_per_trigger).awaitTermination()
-    if "silver" in layers:
-        write_silver(spark, paths, state_partitions=partitions, state_store=state_store).awaitTermination()
-    for layer, by in gold_layers.items():
-        if layer in layers:
-            write_gold(spark, paths, by=by, layer=layer, state_partitions=partitions,
-                       state_store=state_store).awaitTermination()
+        write_bronze(spark, landing, paths, fmt=fmt).awaitTermination()
+    catch_up()
 
 
 def start_medallion(spark: SparkSession, landing: str, paths: MedallionPaths, fmt: str = "parquet",
                     max_per_trigger: int | None = None, interval: str = "1 minute",
-                    state_partitions: int | None = None) -> list[StreamingQuery]:
+                    state_partitions: int | None = None, state_store: str = "rocksdb") -> list[StreamingQuery]:
     """Start Bronze, Silver and Gold as continuous queries; return them.
 
     Each layer polls its input every ``interval`` and keeps running until
-    stopped; each resumes from its own checkpoint when started again.
+    stopped; each resumes from its own checkpoint when started again. With
+    ``max_per_trigger``, input that waits already is first taken in bounded
+    micro-batches, as :func:`run_medallion` does.
     """
-    partitions = state_partitions or default_state_partitions(spark)
+    state = {"state_partitions": state_partitions or default_state_partitions(spark), "state_store": state_store}
+    if max_per_trigger:
+        run_medallion(spark, landing, paths, fmt=fmt, max_per_trigger=max_per_trigger, **state)
     trigger = {"available_now": False, "processing_time": interval}
     return [
         write_bronze(spark, landing, paths, fmt=fmt, max_per_trigger=max_per_trigger, **trigger),
-        write_silver(spark, paths, state_partitions=partitions, **trigger),
-        write_gold(spark, paths, state_partitions=partitions, **trigger),
+        write_silver(spark, paths, **state, **trigger),
+        write_gold(spark, paths, **state, **trigger),
     ]
 
 

@@ -11,7 +11,8 @@ from emporium.operators import arrivals, envelope, profiles
 from emporium.plans import streams
 from emporium.sources import landing, tables
 from emporium.streaming import backfill, compaction, gold_refresh
-from emporium.streaming.medallion import MedallionPaths, read_layer_table, run_medallion
+from emporium.streaming import medallion as medallion_module
+from emporium.streaming.medallion import STATE_STORES, MedallionPaths, read_layer_table, run_medallion
 from emporium.workspace import run_folder
 
 SCALE = "sf0.001"
@@ -244,17 +245,52 @@ def test_continuous_layers_catch_up(spark):
     assert silver.exceptAll(envelope.silver_events(messages)).count() == 0
 
 
-def test_rocksdb_state_store_gives_the_same_layers(spark, tmp_path):
-    from emporium.sources import landing
-    from emporium.streaming.medallion import MedallionPaths
+def test_waiting_input_is_taken_in_bounded_batches(spark, monkeypatch):
+    """Streams that meet all input at once, and are interrupted, give what streams that kept up give."""
+    messages = tables.read_messages(spark, data_dir(SCALE))
+    bounds = [None, *landing.arrival_slices(messages, 4), None]
+    micros = F.unix_micros("arrival_ts")
+    kept_up, behind = (MedallionPaths(run_folder(spark, name)) for name in ("kept-up", "behind"))
+    for low, high in zip(bounds, bounds[1:]):
+        part = messages.where((micros >= low if low else F.lit(True)) & (micros < high if high else F.lit(True))).coalesce(1)
+        for paths in (kept_up, behind):
+            landing.publish_messages(part, paths.table("landing"), fmt="parquet")
+        run_medallion(spark, kept_up.table("landing"), kept_up)
+
+    write_gold, calls = medallion_module.write_gold, []
+
+    def fail_once(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("made-up failure between two layers")
+        return write_gold(*args, **kwargs)
+
+    monkeypatch.setattr(medallion_module, "write_gold", fail_once)
+    with pytest.raises(OSError):
+        run_medallion(spark, behind.table("landing"), behind, max_per_trigger=1)
+    assert 0 < read_layer_table(spark, behind, "bronze").count() < messages.count()
+    run_medallion(spark, behind.table("landing"), behind, max_per_trigger=1)
+    assert len(calls) == 5  # one for each landed file, and the one that failed
+    for layer in ("bronze", "silver", "gold"):
+        assert same(read_layer_table(spark, kept_up, layer), read_layer_table(spark, behind, layer))
+    assert not same(read_layer_table(spark, behind, "silver"), envelope.silver_events(messages))  # some came too late
+
+
+def test_large_tables_are_replayed_in_more_parts(spark, tmp_path):
+    messages = tables.read_messages(spark, data_dir(SCALE))
+    most = messages.count() // 10
+    parts = list(landing.replay_by_arrival(messages, str(tmp_path / "landing"), slices=2, most_records=most))
+    assert len(parts) >= 10
+    assert landing.read_landing(spark, str(tmp_path / "landing"), fmt="parquet").count() == messages.count()
 
-    folder = data_dir(SCALE)
-    messages = tables.read_messages(spark, folder)
-    paths = MedallionPaths(str(tmp_path / "rocksdb"))
-    for _ in landing.replay_by_arrival(messages, paths.table("landing"), slices=1):
-        run_medallion(spark, paths.table("landing"), paths, state_store="rocksdb")
-    silver = read_layer_table(spark, paths, "silver")
+
+def test_state_stores_give_the_same_layers(spark, tmp_path):
+    messages = tables.read_messages(spark, data_dir(SCALE))
     batch = envelope.silver_events(messages)
-    assert silver.exceptAll(batch).count() == 0 and batch.exceptAll(silver).count() == 0
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != \
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    for store in STATE_STORES:
+        paths = MedallionPaths(str(tmp_path / store))
+        landing.publish_messages(messages, paths.table("landing"), fmt="parquet")
+        run_medallion(spark, paths.table("landing"), paths, state_store=store)
+        assert same(read_layer_table(spark, paths, "silver"), batch)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
