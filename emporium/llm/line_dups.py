@@ -10,10 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.workspace import materialize
+
 # Sentences or lines that are compared together.
 WINDOW = 3
 # A repeated passage goes if it has so many words or fills three lines; short common sentences stay.
 LEAST_WORDS = 20
+# A window is frequent if more than one in so many places holds it, so there are fewer frequent windows than this.
+FREQUENT_SHARE = 1_000
 BREAK = re.compile(r"""\n|[.!?]["')\]]*[ \t]+|[。！？]+""")
 
 
@@ -97,6 +101,18 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["doc_id", "place", "digest"])
 
 
+def _with_first(places: DataFrame, first: DataFrame) -> DataFrame:
+    """``places`` of repeated windows, each with the first place of its window.
+
+    The places of a frequent window stay in the tasks that read them: its first place
+    is sent there. So no task of the shuffle gets more than its share.
+    """
+    frequent = F.col("places") * FREQUENT_SHARE > places.count()
+    marked = places.join(F.broadcast(first.where(frequent).select("digest", "first")), "digest", "left")
+    rare = marked.where("first is null").drop("first").join(first.where(~frequent).select("digest", "first"), "digest")
+    return marked.where("first is not null").unionByName(rare)
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) without passages that stand in an earlier place.
 
@@ -114,12 +130,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", "text")
     doc_id = rows.schema["doc_id"].dataType.simpleString()
-    places = rows.mapInArrow(_windows, f"doc_id {doc_id}, place int, digest binary")
+    places = materialize(rows.mapInArrow(_windows, f"doc_id {doc_id}, place int, digest binary"), "passages")
     first = places.groupBy("digest").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("places")
     ).where("places > 1")
+    first = materialize(first, "repeated-passages")
     own = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-    later = places.join(first, "digest").where(~own | (F.col("place") > F.col("first.place")))
+    later = _with_first(places, first).where(~own | (F.col("place") > F.col("first.place")))
     repeats = later.groupBy(F.col("doc_id").alias("of_doc")).agg(
         F.collect_set(F.struct("place", F.when(own, F.col("first.place")).alias("first"))).alias("repeats"))
 

@@ -6,6 +6,8 @@ from collections import Counter
 
 import numpy as np
 
+import pytest
+
 from emporium.llm import bag_minhash, exact_dups, line_dups, near_dups
 
 DOCS = "doc_id bigint, text string, class string, a bigint"
@@ -181,7 +183,9 @@ def without_repeats(docs):
     return left
 
 
-def test_repeated_lines(table):
+@pytest.mark.parametrize("share", [1, 50, 1_000])  # no window is frequent, some are, all are
+def test_repeated_lines(table, monkeypatch, share):
+    monkeypatch.setattr(line_dups, "FREQUENT_SHARE", share)
     rng = random.Random(4)
     docs = {d: "\n".join(rng.choice(["a", "b ", "c", "", "long line"]) for _ in range(rng.randint(1, 25))) for d in range(60)}
     docs |= {100: "", 101: "one\ntwo\nthree", 102: "zero\none\n\ntwo\n three\nfour", 103: "\n".join(["again"] * 9)}
