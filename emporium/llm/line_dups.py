@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ WINDOW = 3
 LEAST_WORDS = 20
 # A window is frequent if more than one in so many places holds it, so there are fewer frequent windows than this.
 FREQUENT_SHARE = 1_000
+# The columns that hold the two halves of a window's digest.
+DIGEST = ["high", "low"]
 BREAK = re.compile(r"""\n|[.!?]["')\]]*[ \t]+|[。！？]+""")
 
 
@@ -92,33 +95,43 @@ def cut_passages(text: str, repeats: list[tuple[int, int | None]]) -> tuple[str,
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of every text: their places, digests as two numbers, and where the text had the same window first."""
     for batch in batches:
-        found = [windows(text.as_py() or "") for text in batch.column("text")]
+        owners, places, digests, earlier = [], [], [], []
+        for row, text in enumerate(batch.column("text")):
+            seen: dict[bytes, int] = {}
+            for place, digest in enumerate(windows(text.as_py() or "")):
+                first = seen.setdefault(digest, place)
+                owners.append(row)
+                places.append(place)
+                digests.append(digest)
+                earlier.append(first if first < place else None)
+        halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
         yield pa.record_batch([
-            batch.column("doc_id").take(pa.array([i for i, own in enumerate(found) for _ in own], pa.int64())),
-            pa.array([place for own in found for place in range(len(own))], pa.int32()),
-            pa.array([digest for own in found for digest in own], pa.binary()),
-        ], ["doc_id", "place", "digest"])
+            batch.column("doc_id").take(pa.array(owners, pa.int64())), pa.array(places, pa.int32()),
+            pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(earlier, pa.int32()),
+        ], ["doc_id", "place", *DIGEST, "earlier"])
 
 
 def _with_first(places: DataFrame, first: DataFrame) -> DataFrame:
-    """``places`` of repeated windows, each with the first place of its window.
+    """``places`` of repeated windows, each with the first document of its window.
 
-    The places of a frequent window stay in the tasks that read them: its first place
+    The places of a frequent window stay in the tasks that read them: its first document
     is sent there. So no task of the shuffle gets more than its share.
     """
     frequent = F.col("places") * FREQUENT_SHARE > places.count()
-    marked = places.join(F.broadcast(first.where(frequent).select("digest", "first")), "digest", "left")
-    rare = marked.where("first is null").drop("first").join(first.where(~frequent).select("digest", "first"), "digest")
-    return marked.where("first is not null").unionByName(rare)
+    sent = first.where(frequent).select(*DIGEST, "first_doc", F.lit(True).alias("frequent"))
+    marked = places.join(F.broadcast(sent), DIGEST, "left")
+    rare = marked.where("frequent is null").drop("first_doc").join(first.where(~frequent).drop("places"), DIGEST)
+    return marked.where("frequent").unionByName(rare)
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) without passages that stand in an earlier place.
 
     Texts are cut after lines and sentences, and all overlapping windows of
-    three such pieces are hashed. The first place of a window, by id and
-    place, stays. What later places cover is merged, and goes if it has 20
+    three such pieces are hashed. The first place of a window, by id (null
+    last) and place, stays. What later places cover is merged, and goes if it has 20
     words or fills three lines. Pieces that also belong to the first place, as
     in a line repeated over and over, stay. A text of one or two pieces is
     compared as a whole.
@@ -130,15 +143,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", "text")
     doc_id = rows.schema["doc_id"].dataType.simpleString()
-    places = materialize(rows.mapInArrow(_windows, f"doc_id {doc_id}, place int, digest binary"), "passages")
-    first = places.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("places")
-    ).where("places > 1")
+    places = materialize(rows.mapInArrow(_windows, f"doc_id {doc_id}, place int, high bigint, low bigint, earlier int"), "passages")
+    first = places.groupBy(*DIGEST).agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("places")).where("places > 1")
     first = materialize(first, "repeated-passages")
-    own = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-    later = _with_first(places, first).where(~own | (F.col("place") > F.col("first.place")))
+    own = F.col("doc_id").eqNullSafe(F.col("first_doc"))
+    later = _with_first(places, first).where(~own | F.col("earlier").isNotNull())
     repeats = later.groupBy(F.col("doc_id").alias("of_doc")).agg(
-        F.collect_set(F.struct("place", F.when(own, F.col("first.place")).alias("first"))).alias("repeats"))
+        F.collect_set(F.struct("place", F.when(own, F.col("earlier")).alias("first"))).alias("repeats"))
 
     @F.arrow_udf("text string, removed array<int>")
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:

@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import numpy as np
-
 import pytest
 
 from emporium.llm import bag_minhash, exact_dups, line_dups, near_dups
