@@ -58,6 +58,11 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def file_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path that Spark names, and the path within it. Arrow calls ``s3a`` and ``s3n`` just ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as packages in ``folder``; returns their paths, stored.
 
@@ -81,7 +86,7 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
         record = next(records, None)
         while record is not None:
             path, index, size = f"{folder}/{uuid.uuid4().hex}.wacz", [], 0
-            store, inner = fs.FileSystem.from_uri(path)
+            store, inner = file_store(path)
             store.create_dir(inner.rpartition("/")[0])
             with store.open_output_stream(inner) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
                 with package.open(RECORDS, "w", force_zip64=True) as member:
@@ -138,7 +143,7 @@ def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in batch.column("path").to_pylist():
             starts: list[int] = []
             sizes: list[list[int]] = []
-            store, inner = fs.FileSystem.from_uri(path)
+            store, inner = file_store(path)
             with store.open_input_file(inner) as file:
                 members = package_members(file)
                 begin = members[RECORDS][0]
@@ -170,7 +175,7 @@ def _page_of(name: str | None) -> int | None:
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, start, sizes in zip(*(c.to_pylist() for c in batch.columns)):
-            store, inner = fs.FileSystem.from_uri(path)
+            store, inner = file_store(path)
             with store.open_input_file(inner) as file:
                 data = memoryview(file.read_at(sum(sizes), start))
             rows, at = [], 0

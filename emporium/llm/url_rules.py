@@ -38,29 +38,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rules = rules.dropna(subset=["host", "path", "verdict"]).where("host != ''")
     # Shapes that rules have: labels in the host and length of the path. Far
     # fewer than rules, as both are bounded by what an address can hold.
-    shapes = rules.select(
-        (F.length("host") - F.length(F.replace("host", F.lit("."))) + 1).alias("labels"),
-        F.length("path").alias("path_length"),
-    ).distinct().collect()
+    labels = F.length("host") - F.length(F.replace("host", F.lit("."))) + 1
+    shapes = [[*shape] for shape in rules.select(labels, F.length("path")).distinct().collect()]
 
     seen = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    has_labels = F.length("host") - F.length(F.replace("host", F.lit("."))) + 1
-    expressions = [
-        F.when(
-            (has_labels >= s.labels) & (F.length("path") >= s.path_length) & (F.col("host") != ""),
-            F.concat(F.substring_index("host", ".", -s.labels), F.lit("\n"), F.substring("path", 1, s.path_length)),
-        )
-        for s in shapes
-    ]
+    # One expression for all shapes, so its size does not depend on the rules.
+    fitting = F.filter(F.lit(shapes).cast("array<array<int>>"), lambda s: (s[0] <= labels) & (s[1] <= F.length("path")))
+    named = F.transform(fitting, lambda s: F.concat(
+        F.call_function("substring_index", F.col("host"), F.lit("."), -s[0]), F.lit("\n"), F.substring("path", F.lit(1), s[1])))
     digest = lambda c: F.sha2(c.cast("binary"), 256)
     listed = rules.select(
         digest(F.concat("host", F.lit("\n"), "path")).alias("rule_digest"),
         F.concat("host", "path").alias("rule"), "verdict",
     ).withColumn("prefix", F.substring("rule_digest", 1, PREFIX_DIGITS))
     # Only addresses with a hit reach the shuffle, one row per address and task.
-    expanded = seen.select(
-        "host", "path", F.explode(F.array_compact(F.array(F.lit(None).cast("string"), *expressions))).alias("e")
-    ).withColumn("digest", digest(F.col("e"))).withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS))
+    expanded = seen.where("host != ''").select("host", "path", F.explode(named).alias("e")).withColumn(
+        "digest", digest(F.col("e"))).withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS))
     rank = F.struct(F.length("rule").alias("length"), (F.col("verdict") == "block").alias("blocks"), "rule", "verdict")
     best = (
         expanded.join(listed, "prefix").where(F.col("digest") == F.col("rule_digest"))

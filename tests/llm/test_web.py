@@ -48,6 +48,22 @@ def test_verdicts_match_trying_every_rule(table):
     assert url_rules.judge_urls(pages.limit(0), none).count() == 0
 
 
+def test_rules_of_many_shapes(table):
+    rng = random.Random(3)
+    name = lambda parts: ".".join(rng.choice("ab") for _ in range(parts))
+    rules = [(name(rng.randint(1, 6)), "/" + "p" * rng.randint(0, 150), rng.choice(["block", "allow"])) for _ in range(1_500)]
+    urls = [f"http://{name(rng.randint(1, 8))}/{'p' * rng.randint(0, 200)}" for _ in range(100)]
+    pages = table([(i, u, "", "", "") for i, u in enumerate(urls)], PAGES)
+    got = url_rules.judge_urls(pages, table(rules, "host string, path string, verdict string")).collect()
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in got} == {i: judged(u, rules) for i, u in enumerate(urls)}
+
+
+def test_archives_on_storage_that_arrow_names_otherwise(monkeypatch):
+    monkeypatch.setattr(archives.fs, "FileSystem", type("Named", (), {"from_uri": staticmethod(lambda path: path)}))
+    assert [archives.file_store(p) for p in ("s3a://b/s3a://c", "s3n://b/c", "s3://b/c", "/s3a/c", "hdfs://h/c")] == [
+        "s3://b/s3a://c", "s3://b/c", "s3://b/c", "/s3a/c", "hdfs://h/c"]
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_members_of_a_foreign_package(large):
     data = io.BytesIO()
