@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from emporium.operators import envelope
 from emporium.operators.frames import row_counts
-from emporium.plans.ingest import VALID_EVENTS_SQL
+from emporium.plans.features import feature_sql
+from emporium.plans.ingest import PARSED_MESSAGES_SQL, SILVER_EVENTS_SQL, VALID_EVENTS_SQL
 from emporium.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 from emporium.sources import landing, tables
-from emporium.streaming import backfill, gold_refresh
+from emporium.streaming import backfill, erasure, gold_refresh
 from emporium.streaming.compaction import ROWS_PER_FILE
 from emporium.streaming.medallion import MedallionPaths, read_layer_table, run_medallion
-from emporium.workspace import run_folder
+from emporium.workspace import run_folder, temporary_folder
 
 # Arrival ranges that the landing table is replayed in, at least; large tables take more.
 REPLAY_SLICES = 4
@@ -45,6 +46,34 @@ GROUP BY window_start
 HAVING MAX(first_arrival) >= TIMESTAMPTZ '2025-11-01 00:00:00+00'
 """
 
+# Customers to erase when none are named.
+ERASED_USERS = ["50000"]
+
+
+def layer_counts_sql(messages: str, predictions: str) -> str:
+    """DuckDB statement of the rows in each layer that the given tables lead to."""
+    silver = SILVER_EVENTS_SQL.replace("FROM event_messages", f"FROM {messages}")
+    return f"""
+SELECT 'bronze' AS layer, COUNT(*) AS n FROM {messages}
+UNION ALL SELECT 'silver', COUNT(*) FROM ({silver}) s
+UNION ALL SELECT 'gold', COUNT(DISTINCT date_trunc('minute', event_ts AT TIME ZONE 'UTC')) FROM ({silver}) s
+UNION ALL SELECT 'feature_table', COUNT(*) FROM ({feature_sql(silver)}) f
+UNION ALL SELECT 'predictions', COUNT(*) FROM {predictions}
+"""
+
+
+CUSTOMER_ERASURE_SQL = f"""
+WITH remaining AS (
+  SELECT record_id, source, arrival_ts, value FROM ({PARSED_MESSAGES_SQL}) p
+  WHERE NOT COALESCE(CASE WHEN parse_ok THEN user_id = '50000' ELSE contains(value, '50000') END, FALSE)
+), other_predictions AS (
+  SELECT * FROM scored_users WHERE user_id IS DISTINCT FROM '50000'
+)
+SELECT layer, b.n AS rows_before, a.n AS rows_after
+FROM ({layer_counts_sql("event_messages", "scored_users")}) b
+JOIN ({layer_counts_sql("remaining", "other_predictions")}) a USING (layer)
+"""
+
 # Silver is first built from records that arrived before this instant, then backfilled.
 BACKFILL_SPLIT = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
 
@@ -112,6 +141,23 @@ def silver_compaction_job(spark: SparkSession, data_dir: str, rows_per_file: int
     return backfill.compact_silver(spark, path, rows_per_file)
 
 
+def customer_erasure_job(spark: SparkSession, data_dir: str, users: list[str] = ERASED_USERS) -> DataFrame:
+    """Store all layers, erase ``users`` from every one, resume the stream, and report the rows before and after.
+
+    The layers that still hold the customers were made by this job, which removes them.
+    """
+    messages = tables.read_messages(spark, data_dir)
+    predictions = tables.read_table(spark, data_dir, "scored_users")
+    with temporary_folder(spark, "layers") as root:
+        before = erasure.create_layers(messages, envelope.silver_events(messages), predictions, f"{root}/all")
+        counted = {r["layer"]: r["row_count"] for r in row_counts(erasure.read_layers(spark, before), label="layer").collect()}
+        after = erasure.erase_customers(spark, before, users, run_folder(spark, "layers-after-erasure"))
+    erasure.resume_bronze(spark, after)
+    remaining = row_counts(erasure.read_layers(spark, after), label="layer")
+    rows_before = F.create_map(*[F.lit(x) for pair in counted.items() for x in pair])[F.col("layer")]
+    return remaining.select("layer", rows_before.cast("long").alias("rows_before"), F.col("row_count").alias("rows_after"))
+
+
 def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver from early arrivals, then merge every record in, insert-only."""
     messages = tables.read_messages(spark, data_dir)

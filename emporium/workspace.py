@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), "emporium", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder under the work root that is removed, with all it holds, when the block ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(run_folder(spark, name))
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(folder)
+    try:
+        yield str(folder)
+    finally:
+        store.delete(folder, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on whatever storage it names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -55,6 +55,7 @@ CASES = [
     (tracking, "latest_model_comparison", "LATEST_MODEL_COMPARISON_SQL"),
     (streams, "silver_backfill_merge", None),
     (streams, "gold_backfill_refresh", "GOLD_BACKFILL_REFRESH_SQL"),
+    (streams, "customer_erasure_job", "CUSTOMER_ERASURE_SQL"),
 ]
 
 
