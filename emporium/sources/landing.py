@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emporium.schemas import BRONZE_SCHEMA
-from emporium.sources.tables import spread
 
 # Most records that a replay lands at a time, and so about the most that a stream behind it takes in one micro-batch.
 RECORDS_PER_PUBLISH = 50_000_000
@@ -104,17 +103,20 @@ def replay_by_arrival(messages: DataFrame, target: str, slices: int = 4, fmt: st
     The records are cut into ``slices`` consecutive arrival ranges, or more if
     a range would hold over ``most_records``, and each range is appended as its own publish, oldest first, so a file stream
     reading ``target`` meets them in arrival order. Each publish is spread
-    over at least as many files as the cluster has cores. Yields after each
+    evenly over at least as many files as the cluster has cores, though its
+    records may all come from one file of a table stored in arrival order. Yields after each
     publish, so callers can let their streams catch up in between, as they
     would while a producer is landing data.
     """
     bounds = arrival_slices(messages, max(slices, -(-messages.count() // most_records)), column)
     edges = [None, *bounds, None]
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    files = max(cores, messages.rdd.getNumPartitions() // (len(edges) - 1))
     for lo, hi in zip(edges[:-1], edges[1:]):
         part = messages
         if lo is not None:
             part = part.where(F.col(column) >= F.timestamp_micros(F.lit(lo)))
         if hi is not None:
             part = part.where(F.col(column) < F.timestamp_micros(F.lit(hi)))
-        publish_messages(spread(part), target, fmt=fmt)
+        publish_messages(part.repartition(files, "record_id", column), target, fmt=fmt)
         yield lo, hi

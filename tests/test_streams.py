@@ -294,3 +294,15 @@ def test_state_stores_give_the_same_layers(spark, tmp_path):
         run_medallion(spark, paths.table("landing"), paths, state_store=store)
         assert same(read_layer_table(spark, paths, "silver"), batch)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
+
+
+def test_replayed_files_are_even(spark, tmp_path):
+    """A table stored in arrival order has each arrival range in few of its files."""
+    stored = str(tmp_path / "stored")
+    tables.read_messages(spark, data_dir(SCALE)).repartitionByRange(16, "arrival_ts").write.option("maxRecordsPerFile", 0).parquet(stored)
+    messages = spark.read.option("maxPartitionBytes", 1).parquet(stored)
+    target = str(tmp_path / "landing")
+    for _ in landing.replay_by_arrival(messages, target, slices=4):
+        pass
+    rows = [r["count"] for r in spark.read.parquet(target).groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == messages.count() and max(rows) < 2 * sum(rows) / (4 * spark.sparkContext.defaultParallelism)
