@@ -58,3 +58,8 @@ def test_backfill_reads_only_touched_partitions(spark):
     text = plan_text(backfill.new_rows(late, backfill.read_silver_table(spark, path)))
     filters = [line for line in text.splitlines() if line.strip().startswith("PartitionFilters")]
     assert any("event_date" in line and (" IN (" in line or " INSET " in line) for line in filters)
+
+
+def test_filters_do_not_read_fields_again(spark):
+    plan = envelope.valid_events(tables.read_messages(spark, data_dir("sf0.01")))._jdf.queryExecution().optimizedPlan()
+    assert sum("schemaOfVariant" in line for line in plan.toString().splitlines()) == 1
