@@ -63,3 +63,8 @@ def test_backfill_reads_only_touched_partitions(spark):
 def test_filters_do_not_read_fields_again(spark):
     plan = envelope.valid_events(tables.read_messages(spark, data_dir("sf0.01")))._jdf.queryExecution().optimizedPlan()
     assert sum("schemaOfVariant" in line for line in plan.toString().splitlines()) == 1
+
+
+def test_message_fields_are_taken_out_together(spark):
+    plan = envelope.parse_envelope(tables.read_messages(spark, data_dir("sf0.01")))._jdf.queryExecution().optimizedPlan()
+    assert "['" not in plan.toString()  # no search by path for each field
