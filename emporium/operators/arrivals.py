@@ -20,6 +20,7 @@ from emporium.functions.timecols import utc_minute_start
 from emporium.operators import envelope
 from emporium.operators.scans import running_before, running_by_day
 from emporium.schemas import REQUIRED_COLUMNS, SILVER_COLUMNS
+from emporium.workspace import materialize
 
 # Watermark delay of the streaming Silver layer.
 DEFAULT_DELAY = "10 minutes"
@@ -57,7 +58,8 @@ def late_arrivals(valid: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     records, minus ``delay``; the record is late when its ``event_ts`` is
     before that watermark.
     """
-    rows = running_before(valid.select("record_id", "event_ts", "arrival_ts"), ARRIVAL_ORDER, {"_latest": ("max", "event_ts")})
+    times = materialize(valid.select("record_id", "event_ts", "arrival_ts"), "event-times")
+    rows = running_before(times, ARRIVAL_ORDER, {"_latest": ("max", "event_ts")})
     return (
         rows.withColumn("watermark_ts", F.col("_latest") - F.expr(f"INTERVAL {delay}"))
         .where(F.col("event_ts") < F.col("watermark_ts"))
@@ -86,5 +88,5 @@ def required_events(bronze: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
         passes &= F.col(column).isNotNull()
     rows = envelope.to_silver_columns(parsed, extra=[*ARRIVAL_ORDER, passes.alias("_passes")])
     in_time = F.col("_latest").isNull() | (F.col("event_ts") >= F.col("_latest") - F.expr(f"INTERVAL {delay}"))
-    placed = running_before(rows, ARRIVAL_ORDER, {"_latest": ("max", "event_ts")})
+    placed = running_before(materialize(rows, "parsed-arrivals"), ARRIVAL_ORDER, {"_latest": ("max", "event_ts")})
     return envelope.deduplicate_events(placed.where(F.col("_passes") & in_time).select(*SILVER_COLUMNS))

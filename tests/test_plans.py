@@ -6,7 +6,7 @@ import io
 import pytest
 
 from data_paths import data_dir
-from emporium.operators import envelope, features
+from emporium.operators import arrivals, envelope, features
 from emporium.plans import ingest, profiling, tracking
 from emporium.sources import tables
 
@@ -68,3 +68,11 @@ def test_filters_do_not_read_fields_again(spark):
 def test_message_fields_are_taken_out_together(spark):
     plan = envelope.parse_envelope(tables.read_messages(spark, data_dir("sf0.01")))._jdf.queryExecution().optimizedPlan()
     assert "['" not in plan.toString()  # no search by path for each field
+
+
+@pytest.mark.parametrize("job", [ingest.late_arrivals, ingest.silver_stream_required_rows])
+def test_arrival_order_starts_from_parsed_rows(spark, monkeypatch, job):
+    ordered, place = [], arrivals.running_before
+    monkeypatch.setattr(arrivals, "running_before", lambda rows, *a, **k: (ordered.append(rows), place(rows, *a, **k))[1])
+    job(spark, data_dir("sf0.001"))
+    assert "parseJson" not in ordered[0]._jdf.queryExecution().optimizedPlan().toString()
