@@ -82,7 +82,9 @@ def merge_into_silver(spark: SparkSession, candidates: DataFrame, path: str) ->
     staged = materialize(candidates.select(*SILVER_COLUMNS).dropDuplicates(), "backfill-candidates")
     name = uuid.uuid4().hex
     hidden = merge_path(path, f"_{name}")
-    layers.write_silver(new_rows(staged, read_silver_table(spark, path)), hidden)
+    # Stored first, as the write reads its rows twice, to find their ranges and to fill them.
+    missing = materialize(new_rows(staged, read_silver_table(spark, path)), "backfill-rows")
+    layers.write_silver(missing, hidden)
     count = spark.read.schema(SILVER_SCHEMA).parquet(hidden).count()
     if count:
         publish(spark, hidden, merge_path(path, name))

@@ -84,20 +84,30 @@ def compact(spark: SparkSession, path: str, parts: list[str], rows_per_file: int
     stale = [date for date in rows if old[date] != wanted[date]]
     if stale:
         _rewrite(spark, path, table.where(F.col("event_date").isin([F.lit(date).cast("date") for date in stale])),
-                 [(date, name) for name in names if (date := _DATE.search(name)[1]) in set(stale)], rows_per_file)
+                 [(date, name) for name in names if (date := _DATE.search(name)[1]) in set(stale)], rows_per_file,
+                 [date for date in stale if wanted[date] > 1])
     new = Counter(_DATE.search(name)[1] for found in current_files(spark, path, parts).values() for name in found)
     report = [(date, n, old[date], new[date]) for date, n in sorted(rows.items())]
     return spark.createDataFrame(report, "event_date string, row_count bigint, files_before bigint, files_after bigint").select(
         F.col("event_date").cast("date"), "row_count", "files_before", "files_after")
 
 
-def _rewrite(spark: SparkSession, path: str, rows: DataFrame, replaced: list[tuple[str, str]], rows_per_file: int) -> None:
-    """Write ``rows`` into new files, then show them date by date in place of the ``replaced`` ones."""
+def _rewrite(spark: SparkSession, path: str, rows: DataFrame, replaced: list[tuple[str, str]], rows_per_file: int,
+             split: list[str]) -> None:
+    """Write ``rows`` into new files, then show them date by date in place of the ``replaced`` ones.
+
+    Only the dates in ``split`` take several files, so only their rows are put in order and counted.
+    """
     compacted, lists = _folders(path)
     version = uuid.uuid4().hex
     hidden = f"{compacted}/_{version}"
-    placed = running_before(rows.withColumn("_row", F.lit(1)), ["event_ts"], {"_before": ("sum", "_row")}, group="event_date")
-    dealt = placed.withColumn("file", F.floor(F.coalesce("_before", F.lit(0)) / rows_per_file)).drop("_row", "_before")
+    large = F.col("event_date").isin([F.lit(date).cast("date") for date in split])
+    dealt = rows.where(~large).withColumn("file", F.lit(0).cast("long"))
+    if split:
+        placed = running_before(rows.where(large).withColumn("_row", F.lit(1)), ["event_ts"], {"_before": ("sum", "_row")},
+                                group="event_date")
+        numbered = placed.withColumn("file", F.floor(F.coalesce("_before", F.lit(0)) / rows_per_file)).drop("_row", "_before")
+        dealt = dealt.unionByName(numbered)
     # All rows of a file come to one task, which writes just that file.
     dealt.repartition("event_date", "file").sortWithinPartitions("event_date", "file", "event_ts").write.partitionBy(
         "event_date", "file").parquet(hidden)

@@ -306,3 +306,27 @@ def test_replayed_files_are_even(spark, tmp_path):
         pass
     rows = [r["count"] for r in spark.read.parquet(target).groupBy(F.input_file_name()).count().collect()]
     assert sum(rows) == messages.count() and max(rows) < 2 * sum(rows) / (4 * spark.sparkContext.defaultParallelism)
+
+
+def test_merge_compares_rows_once(spark, monkeypatch):
+    messages = tables.read_messages(spark, data_dir(SCALE))
+    path, written = run_folder(spark, "merge-once"), []
+    backfill.create_silver(envelope.silver_events(messages.where("record_id % 2 = 0")), path)
+    write = backfill.layers.write_silver
+    monkeypatch.setattr(backfill.layers, "write_silver", lambda rows, to: (written.append(rows), write(rows, to)))
+    assert backfill.merge_into_silver(spark, envelope.silver_events(messages), path) > 0
+    assert "Join" not in written[0]._jdf.queryExecution().toString()
+
+
+def test_compaction_orders_only_dates_of_several_files(spark, monkeypatch):
+    path = run_folder(spark, "compaction-order")
+    batch = envelope.silver_events(tables.read_messages(spark, data_dir(SCALE)))
+    backfill.create_silver(batch, path)
+    sizes = sorted(r["count"] for r in batch.groupBy("event_date").count().collect())
+    limit, ordered = sizes[len(sizes) // 2], []
+    place = compaction.running_before
+    monkeypatch.setattr(compaction, "running_before", lambda rows, *a, **k: (ordered.append(rows.count()), place(rows, *a, **k))[1])
+    report = backfill.compact_silver(spark, path, limit).collect()
+    assert all(r.files_after == -(-r.row_count // limit) for r in report)
+    assert sum(ordered) <= sum(n for n in sizes if n > limit)
+    assert same(backfill.read_silver_table(spark, path), batch)
