@@ -22,6 +22,8 @@ from emporium.schemas import ERROR_SCALE
 
 SCATTER_LIMIT = 5000
 DENSITY_POINTS = 200
+# About how many residuals of one group a task adds up at all grid points.
+RESIDUALS_PER_PART = 100_000
 HISTOGRAM_BINS = 20
 
 
@@ -60,9 +62,9 @@ def residual_density(resid: DataFrame, by: str = "run_id", points: int = DENSITY
 
     Bandwidth ``h = s n^(-1/5)`` (Scott's rule, ``s`` the sample standard
     deviation). Groups with fewer than two rows or ``h = 0`` give no rows.
-    Every residual adds its kernel value at each grid point; the sums are
-    aggregated per (group, point) with map-side partial sums, so the shuffle
-    carries at most ``points`` rows per group and map task.
+    Every residual adds its kernel value at each grid point. The residuals of a
+    group meet first, a large group's in several parts, so what is shuffled is
+    each residual once and ``points`` sums per part, not ``points`` values per residual.
     """
     stats = resid.groupBy(by).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -74,14 +76,18 @@ def residual_density(resid: DataFrame, by: str = "run_id", points: int = DENSITY
     stats = broadcast_if_small(stats.where((F.col("_n") >= 2) & (F.col("_h") > 0)))
     grid_x = F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / (points - 1)
     spread = (
-        resid.select(by, "residual")
+        resid.select(by, "residual", F.xxhash64(*resid.columns).alias("_hash"))
         .join(stats, by)
+        .withColumn("_part", F.pmod("_hash", F.ceil(F.col("_n") / RESIDUALS_PER_PART)))
+        .drop("_hash")
+        .repartition(by, "_part")
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", grid_x)
     )
-    summed = spread.groupBy(by, "point", "x", "_n", "_h").agg(
+    per_part = spread.groupBy(by, "_part", "point", "x", "_n", "_h").agg(
         F.sum(gaussian_kernel((F.col("x") - F.col("residual")) / F.col("_h"))).alias("_k")
     )
+    summed = per_part.groupBy(by, "point", "x", "_n", "_h").agg(F.sum("_k").alias("_k"))
     return summed.select(
         by, "point", "x", (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density")
     )

@@ -1,5 +1,6 @@
 """Diagnostics laws: metric values on a small case, the capped scatter sample, density."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,20 @@ def test_histogram_sums_to_rows(spark):
     joined = hist.join(metrics, "run_id")
     assert joined.count() == metrics.count()
     assert joined.where(F.col("n") != F.col("n_rows")).count() == 0
+
+
+def test_density_in_parts_matches_direct_sums(spark, monkeypatch):
+    monkeypatch.setattr(diagnostics, "RESIDUALS_PER_PART", 10)
+    # Made-up residuals: one run large enough for several parts, one small.
+    rng = np.random.default_rng(5)
+    runs = {"large": rng.normal(size=95), "small": rng.normal(size=3)}
+    rows = [(run, i, float(v)) for run, values in runs.items() for i, v in enumerate(values)]
+    found = diagnostics.residual_density(spark.createDataFrame(rows, "run_id string, id int, residual double"))
+    assert "hashpartitioning(run_id#" in (plan := found._jdf.queryExecution().toString()) and "_part#" in plan
+    density = {(r.run_id, r.point): r.density for r in found.collect()}
+    assert len(density) == 400
+    for run, values in runs.items():
+        h = values.std(ddof=1) * len(values) ** -0.2
+        grid = np.linspace(values.min(), values.max(), 200)
+        direct = np.exp(-0.5 * ((grid[:, None] - values) / h) ** 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
+        assert [density[run, k] for k in range(200)] == pytest.approx(direct)
