@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from emporium.functions.timecols import utc_date
 from emporium.workspace import materialize
 
+# About how many rows a task of a running aggregate takes.
+ROWS_PER_RANGE = 100_000
 # Largest number of rows a side may have to be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -64,12 +66,17 @@ def running_before(df: DataFrame, order: list[str], values: dict[str, tuple[str,
     the values start anew in each group.
 
     Rows are range-partitioned by group and order, so every task holds about
-    as many rows, however many share a minute or a group. They are stored
-    once, and both passes below read the same ranges: the first takes one
-    value per range and carries it on to later ranges, the second runs inside each range.
+    ``ROWS_PER_RANGE`` rows, however many there are and however many share a
+    minute or a group. They are stored once, and both passes below read the same
+    ranges: the first takes one value per range and carries it on to later
+    ranges, the second runs inside each range.
+
+    ``df`` is read three times, to count it, to find the ranges and to fill
+    them. Give stored rows, not the outcome of costly steps.
     """
     keys = [group] if group else []
-    ranged = df.repartitionByRange(*[F.col(c) for c in keys + order]).withColumn("_range", F.spark_partition_id())
+    ranges = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_RANGE))
+    ranged = df.repartitionByRange(ranges, *[F.col(c) for c in keys + order]).withColumn("_range", F.spark_partition_id())
     stored = materialize(ranged, "ranges")
     aggregates = {"sum": F.sum, "max": F.max}
 
@@ -80,7 +87,7 @@ def running_before(df: DataFrame, order: list[str], values: dict[str, tuple[str,
         *[aggregates[how](out).over(ranges_before).alias(f"_{out}") for out, (how, _) in values.items()])
 
     rows_before = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = stored.withColumns({out: aggregates[how](c).over(rows_before) for out, (how, c) in values.items()})
+    local = stored.repartitionById(ranges, "_range").withColumns({out: aggregates[how](c).over(rows_before) for out, (how, c) in values.items()})
     same = F.col("_range") == F.col("_at")
     if group:
         same &= F.col(group).eqNullSafe(F.col("_group"))

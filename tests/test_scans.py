@@ -68,3 +68,12 @@ def test_running_before_matches_loops(spark):
             if v is not None:
                 before.append(v)
         assert len(found) == len(rows)
+
+
+def test_ranges_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(scans, "ROWS_PER_RANGE", 100)
+    stored, store = [], scans.materialize
+    monkeypatch.setattr(scans, "materialize", lambda *a: (stored.append(store(*a)), stored[-1])[1])
+    placed = scans.running_before(spark.range(5000), ["id"], {"latest": ("max", "id")})
+    assert placed.where("latest = id - 1").count() == 4999
+    assert max(r["count"] for r in stored[0].groupBy("_range").count().collect()) < 400
