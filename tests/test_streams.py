@@ -296,6 +296,29 @@ def test_state_stores_give_the_same_layers(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
 
 
+def test_state_rows_are_counted_only_on_request(spark, tmp_path):
+    """Counting makes RocksDB look up every row again before it is written or removed."""
+    messages = tables.read_messages(spark, data_dir(SCALE))
+    setting = medallion_module.COUNT_STATE_ROWS
+    layers = []
+    for wanted in (None, "true"):
+        paths = MedallionPaths(str(tmp_path / str(wanted)))
+        landing.publish_messages(messages, paths.table("landing"), fmt="parquet")
+        medallion_module.write_bronze(spark, paths.table("landing"), paths).awaitTermination()
+        if wanted:
+            spark.conf.set(setting, wanted)
+        try:
+            query = medallion_module.write_silver(spark, paths, state_store="rocksdb")
+            query.awaitTermination()
+            assert spark.conf.get(setting, None) == wanted
+        finally:
+            spark.conf.unset(setting)
+        state = query.recentProgress[0].stateOperators[0]
+        assert state.numRowsUpdated > 0 and state.numRowsTotal == (state.numRowsUpdated if wanted else 0)
+        layers.append(read_layer_table(spark, paths, "silver"))
+    assert same(*layers)
+
+
 def test_replayed_files_are_even(spark, tmp_path):
     """A table stored in arrival order has each arrival range in few of its files."""
     stored = str(tmp_path / "stored")
